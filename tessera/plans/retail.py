@@ -8,6 +8,8 @@ country. Repeated lines are separate lines everywhere.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -267,3 +269,72 @@ SELECT file_day, count(*) AS n_lines,
                               THEN date_diff('day', CAST(invoice_ts AS DATE), file_day) END), 0) AS INTEGER)
          AS max_days_late
 FROM retail_lines GROUP BY file_day"""
+
+
+# ---------------------------------------------------------------------------
+# Jobs over a folder of daily export files.
+
+
+def read_retail_day_files(spark: SparkSession, paths) -> DataFrame:
+    """Every line of every daily CSV export file, typed, with the day from the file name.
+
+    Fails before reading any line when a file's header differs from the first.
+    """
+    from tessera.sources.day_files import read_day_files
+    from tessera.sources.tables import RETAIL_FILE_SCHEMA
+
+    return read_day_files(spark, paths, RETAIL_FILE_SCHEMA, "file_day", check=True)
+
+
+@dataclass
+class DayFilesReport:
+    """The tables of the daily-files report, each a lazy DataFrame."""
+
+    counts: DataFrame
+    schema: DataFrame
+    quantity_totals: DataFrame
+    selected: DataFrame
+    outside_home: DataFrame
+
+
+def day_files_report(spark: SparkSession, paths) -> DayFilesReport:
+    """Read the day files as one table; report record count and schema, the retail
+    selection and its quantity totals, and the selected lines outside the United Kingdom."""
+    lines = read_retail_day_files(spark, paths)
+    selected = selected_lines(lines)
+    return DayFilesReport(
+        counts=relational.row_count(lines),
+        schema=profiling.table_profile(lines),
+        quantity_totals=relational.sum_min_max(selected, "quantity"),
+        selected=selected,
+        outside_home=outside_home_country(selected),
+    )
+
+
+def customer_features(df: DataFrame) -> DataFrame:
+    """Per known customer: distinct invoices, units bought and spend."""
+    return df.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count_distinct("invoice_no").alias("n_invoices"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.sum(_revenue_term()), F.lit(0.0)).alias("spend"),
+    )
+
+
+def customer_segments(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 42) -> DataFrame:
+    """Customers segmented by k-means (k = 4) on invoices, units and spend, unscaled.
+
+    The feature table is persisted while k-means reads it several times.
+    """
+    from tessera.operators import clustering
+
+    feats = customer_features(retail_lines(spark, base_dir)).withColumn(
+        "features", F.array(F.col("n_invoices").cast("double"), F.col("units").cast("double"), F.col("spend"))
+    )
+    feats = feats.persist()
+    try:
+        model = clustering.fit_kmeans(feats, k, "features", seed)
+    finally:
+        feats.unpersist()
+    return model.assign(feats, "features", "segment").select(
+        "customer_id", "n_invoices", "units", "spend", "segment", "centroid"
+    )

@@ -57,3 +57,11 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir``; Parquet gives pushdown and pruning."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+# The daily export files carry every retail column except the day, which is in the file name.
+RETAIL_FILE_SCHEMA = T.StructType([f for f in RETAIL_SCHEMA.fields if f.name != "file_day"])
+
+WINE_SCHEMA = T.StructType(
+    [T.StructField(c, T.DoubleType()) for c in WINE_MEASURES] + [T.StructField("quality", T.IntegerType())]
+)
