@@ -254,111 +254,73 @@ def two_hop_reach(graph: Graph) -> DataFrame:
     return pairs.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("n_two_hop"))
 
 
-def _trim(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Peel off, until none is left, vertices without an incoming or an outgoing edge.
+def _min_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, fwd, bwd``: the smallest id that reaches each vertex and the smallest it reaches.
 
-    Such a vertex is on no cycle, so it is a component by itself. Returns the
-    remaining vertices and edges and the peeled singletons.
+    Both labels spread together, one hop per round. Only vertices whose labels
+    dropped in the last round send offers, and each round is a single
+    checkpointed frame that also flags what changed.
     """
-    singles = []
+    labels = _materialise(
+        vertices.select("id", F.col("id").alias("fwd"), F.col("id").alias("bwd"), F.lit(True).alias("changed"))
+    )
     while True:
-        has_out = edges.select(F.col("src").alias("id"))
-        has_in = edges.select(F.col("dst").alias("id"))
-        keep = vertices.join(has_out, "id", "left_semi").join(has_in, "id", "left_semi")
-        keep = _materialise(keep)
-        peeled = vertices.join(keep, "id", "left_anti")
-        if peeled.limit(1).count() == 0:
-            break
-        singles.append(_materialise(peeled))
-        vertices = keep
-        edges = _materialise(
-            edges.join(keep.withColumnRenamed("id", "src"), "src", "left_semi").join(
-                keep.withColumnRenamed("id", "dst"), "dst", "left_semi"
-            )
+        changed = labels.where("changed")
+        if changed.limit(1).count() == 0:
+            return labels.drop("changed")
+        fwd = edges.join(changed.select(F.col("id").alias("src"), "fwd"), "src").select(
+            F.col("dst").alias("id"), F.col("fwd").alias("of"), F.when(F.lit(False), F.col("fwd")).alias("ob")
         )
-    return vertices, edges, singles
-
-
-def _propagate_min_colour(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """``id, colour``: the smallest id among all vertices that reach each vertex.
-
-    Only vertices whose colour dropped in the last round send messages.
-    """
-    colour = _materialise(vertices.select("id", F.col("id").alias("colour")))
-    changed = colour
-    while True:
-        msgs = (
-            edges.join(changed.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("colour").alias("offer"))
+        bwd = edges.join(changed.select(F.col("id").alias("dst"), "bwd"), "dst").select(
+            F.col("src").alias("id"), F.when(F.lit(False), F.col("bwd")).alias("of"), F.col("bwd").alias("ob")
         )
-        better = msgs.join(colour, "id").where(F.col("offer") < F.col("colour")).select("id", F.col("offer").alias("colour"))
-        better = _materialise(better)
-        if better.limit(1).count() == 0:
-            return colour
-        colour = _materialise(
-            colour.join(better.withColumnRenamed("colour", "new"), "id", "left").select(
-                "id", F.coalesce("new", "colour").alias("colour")
+        offers = fwd.unionByName(bwd).groupBy("id").agg(F.min("of").alias("of"), F.min("ob").alias("ob"))
+        nf = F.least(F.col("fwd"), F.coalesce(F.col("of"), F.col("fwd")))
+        nb = F.least(F.col("bwd"), F.coalesce(F.col("ob"), F.col("bwd")))
+        labels = _materialise(
+            labels.join(offers, "id", "left").select(
+                "id", nf.alias("fwd"), nb.alias("bwd"), ((nf < F.col("fwd")) | (nb < F.col("bwd"))).alias("changed")
             )
         )
-        changed = better
-
-
-def _backward_within_colour(colour: DataFrame, edges: DataFrame) -> DataFrame:
-    """``id, component``: vertices that reach their colour's root inside the colour."""
-    same = edges.join(colour.select(F.col("id").alias("src"), F.col("colour").alias("c")), "src").join(
-        colour.select(F.col("id").alias("dst"), F.col("colour").alias("c")), ["dst", "c"]
-    )
-    same = _materialise(same.select("src", "dst"))
-    roots = colour.where(F.col("id") == F.col("colour")).select("id")
-    levels, _ = bfs_levels(same.select(F.col("dst").alias("src"), F.col("src").alias("dst")), roots)
-    members = levels[0]
-    for lv in levels[1:]:
-        members = members.unionByName(lv)
-    return members.join(colour, "id").select("id", F.col("colour").alias("component"))
 
 
 def strong_components(graph: Graph, max_rounds: int | None = None) -> DataFrame:
-    """``id, component``: each vertex's strongly connected component, named by its
-    smallest vertex id, computed to completion (or ``finished=False`` rows when
-    ``max_rounds`` outer rounds are not enough).
-
-    Forward-backward colouring: trim vertices on no cycle, give every vertex
-    the smallest id that reaches it, then sweep backward from each vertex that
-    kept its own id, inside its colour; the vertices swept form that root's
-    component. Remove them and repeat. A root is the smallest id of its
-    component, since every member reaches it.
+    """``id, component, finished``: each vertex's strongly connected component, named
+    by its smallest vertex id, computed to completion unless ``max_rounds`` is given
+    (vertices left unsettled then carry ``finished = False`` and their current label).
+
+    Each round gives every vertex the smallest id that reaches it (``fwd``) and
+    the smallest id it reaches (``bwd``). Where they agree, that id reaches the
+    vertex and is reached by it, so it is in the vertex's component, and it is
+    the component's smallest id: the vertex is settled. A component always lies
+    inside one ``(fwd, bwd)`` class, so the next round only keeps edges inside a
+    class; the graph falls apart into independent pieces, and each piece
+    settles at least the component of its smallest id per round.
     """
     spark = graph.vertices.sparkSession
     vertices = _materialise(graph.vertices.select("id"))
     edges = _simple_edges(graph)
     done: list[DataFrame] = []
     rounds = 0
-    while True:
-        vertices, edges, singles = _trim(vertices, edges)
-        done += [s.select("id", F.col("id").alias("component"), F.lit(True).alias("finished")) for s in singles]
-        if vertices.limit(1).count() == 0:
-            break
+    while vertices.limit(1).count() > 0:
+        labels = _min_labels(vertices, edges)
         if max_rounds is not None and rounds >= max_rounds:
-            colour = _propagate_min_colour(vertices, edges)
-            done.append(colour.select("id", F.col("colour").alias("component"), F.lit(False).alias("finished")))
+            done.append(labels.select("id", F.col("fwd").alias("component"), F.lit(False).alias("finished")))
             break
         rounds += 1
-        colour = _propagate_min_colour(vertices, edges)
-        found = _materialise(_backward_within_colour(colour, edges))
-        done.append(found.withColumn("finished", F.lit(True)))
-        vertices = _materialise(vertices.join(found, "id", "left_anti"))
-        edges = _materialise(
-            edges.join(found.select(F.col("id").alias("src")), "src", "left_anti").join(
-                found.select(F.col("id").alias("dst")), "dst", "left_anti"
-            )
-        )
+        settled = labels.where(F.col("fwd") == F.col("bwd"))
+        done.append(settled.select("id", F.col("fwd").alias("component"), F.lit(True).alias("finished")))
+        rest = _materialise(labels.where(F.col("fwd") != F.col("bwd")))
+        src = rest.select(F.col("id").alias("src"), F.col("fwd").alias("f"), F.col("bwd").alias("b"))
+        dst = rest.select(F.col("id").alias("dst"), F.col("fwd").alias("f"), F.col("bwd").alias("b"))
+        edges = _materialise(edges.join(src, "src").join(dst, ["dst", "f", "b"]).select("src", "dst"))
+        vertices = rest.select("id")
     if not done:
         return spark.createDataFrame([], "id bigint, component bigint, finished boolean")
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)
-    return out
+    return _materialise(out)
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
