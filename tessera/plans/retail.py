@@ -159,6 +159,11 @@ def line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return tag_line_validation(retail_lines(spark, base_dir))
 
 
+def validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per quarantine reason, clean lines under a NULL reason."""
+    return line_validation(spark, base_dir).groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
 def write_line_validation(tagged: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write clean lines and quarantined lines (with reason) as two Parquet tables.
 
@@ -262,6 +267,8 @@ SELECT {_COLS},
             WHEN unit_price IS NULL OR CAST(unit_price AS VARCHAR) = 'nan' THEN 'price_missing'
             WHEN country IS NULL THEN 'country_missing' END AS reason
 FROM retail_lines"""
+VALIDATION_COUNTS_SQL = f"""
+SELECT reason, count(*) AS n_lines FROM ({LINE_VALIDATION_SQL}) GROUP BY reason"""
 LATE_ARRIVALS_SQL = """
 SELECT file_day, count(*) AS n_lines,
        count(*) FILTER (WHERE CAST(invoice_ts AS DATE) < file_day) AS n_late,
