@@ -285,7 +285,8 @@ FROM retail_lines GROUP BY file_day"""
 def read_retail_day_files(spark: SparkSession, paths) -> DataFrame:
     """Every line of every daily CSV export file, typed, with the day from the file name.
 
-    Fails before reading any line when a file's header differs from the first.
+    The scan fails when a file's header differs in names or order from the
+    column list (which the first file must match too).
     """
     from tessera.sources.day_files import read_day_files
     from tessera.sources.tables import RETAIL_FILE_SCHEMA

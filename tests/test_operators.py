@@ -247,7 +247,9 @@ def test_day_file_header_mismatch_raises(spark, tmp_path):
     swapped = [names[1], names[0]] + names[2:]
     bad.write_text(",".join(swapped) + "\n22711,1,ALARM CLOCK,2,2031-01-02T10:00:00,6.0,5,France\n")
     with pytest.raises(day_files.HeaderMismatch):
-        day_files.read_day_files(spark, str(tmp_path), RETAIL_FILE_SCHEMA)
+        day_files.check_headers(spark, str(tmp_path), RETAIL_FILE_SCHEMA)
+    with pytest.raises(Exception, match="(?i)header"):
+        day_files.read_day_files(spark, str(tmp_path), RETAIL_FILE_SCHEMA).collect()
     os.remove(bad)
     rows = day_files.read_day_files(spark, str(tmp_path), RETAIL_FILE_SCHEMA).collect()
     assert len(rows) == 1 and str(rows[0]["file_day"]) == "2031-01-01"
