@@ -257,7 +257,7 @@ def two_hop_reach(graph: Graph) -> DataFrame:
 def _min_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, fwd, bwd``: the smallest id that reaches each vertex and the smallest it reaches.
 
-    Both labels spread together, one hop per round. Only vertices whose labels
+    Both labels spread together, two hops per round. Only vertices whose labels
     dropped in the last round send offers, and each round is a single
     checkpointed frame that also flags what changed.
     """
@@ -268,13 +268,38 @@ def _min_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         changed = labels.where("changed")
         if changed.limit(1).count() == 0:
             return labels.drop("changed")
-        fwd = edges.join(changed.select(F.col("id").alias("src"), "fwd"), "src").select(
-            F.col("dst").alias("id"), F.col("fwd").alias("of"), F.when(F.lit(False), F.col("fwd")).alias("ob")
+        # Offers travel two hops per round: the best one-hop offer per vertex is
+        # forwarded once more, so work per round stays bounded by the edge count.
+        fwd1 = (
+            edges.join(changed.select(F.col("id").alias("src"), "fwd"), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.min("fwd").alias("of"))
         )
-        bwd = edges.join(changed.select(F.col("id").alias("dst"), "bwd"), "dst").select(
-            F.col("src").alias("id"), F.when(F.lit(False), F.col("bwd")).alias("of"), F.col("bwd").alias("ob")
+        fwd2 = (
+            edges.join(fwd1.select(F.col("id").alias("src"), "of"), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.min("of").alias("of"))
+        )
+        bwd1 = (
+            edges.join(changed.select(F.col("id").alias("dst"), "bwd"), "dst")
+            .groupBy(F.col("src").alias("id"))
+            .agg(F.min("bwd").alias("ob"))
+        )
+        bwd2 = (
+            edges.join(bwd1.select(F.col("id").alias("dst"), "ob"), "dst")
+            .groupBy(F.col("src").alias("id"))
+            .agg(F.min("ob").alias("ob"))
+        )
+        no_b = F.when(F.lit(False), F.col("of")).alias("ob")
+        no_f = F.when(F.lit(False), F.col("ob")).alias("of")
+        offers = (
+            fwd1.select("id", "of", no_b)
+            .unionByName(fwd2.select("id", "of", no_b))
+            .unionByName(bwd1.select("id", no_f, "ob"))
+            .unionByName(bwd2.select("id", no_f, "ob"))
+            .groupBy("id")
+            .agg(F.min("of").alias("of"), F.min("ob").alias("ob"))
         )
-        offers = fwd.unionByName(bwd).groupBy("id").agg(F.min("of").alias("of"), F.min("ob").alias("ob"))
         nf = F.least(F.col("fwd"), F.coalesce(F.col("of"), F.col("fwd")))
         nb = F.least(F.col("bwd"), F.coalesce(F.col("ob"), F.col("bwd")))
         labels = _materialise(
