@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import is_missing
 from tessera.operators import profiling, relational
 from tessera.sources.tables import RETAIL_COLUMNS, RETAIL_LINES, read_table
 
