@@ -112,3 +112,14 @@ def test_customer_segments_nearest(spark, base_dir):
     index = {s: i for i, s in enumerate(sorted(cents))}
     assert _nearest_ok(pts, matrix, np.array([index[r["segment"]] for r in rows]))
     assert len(rows) == retail.retail_lines(spark, base_dir).where(F.col("customer_id").isNotNull()).select("customer_id").distinct().count()
+
+
+def test_tree_report_tables(spark, base_dir):
+    report = svm.tree_report(spark, base_dir)
+    counts = report.points.first()
+    assert counts["n_columns"] == 2 and counts["n_rows"] == svm.line_parse(spark, base_dir).count()
+    maps = report.category_maps.collect()
+    assert maps and all(r["num_features"] == 400 for r in maps)
+    assert all(r["code"] == 0 for r in maps if r["value"] == 0.0)
+    assert report.accuracy.first()["accuracy"] >= 0.9
+    assert report.quarantine.count() > 0
