@@ -18,15 +18,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.common import in_parts
+
 # Contractions, then runs of letters, of digits and of other characters with at
 # most one leading space, then white space; the last space stays with the next word.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct words a task remembers; it starts anew beyond that, which changes no result.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 # Words of more bytes are merged one by one, in time that grows with their length, not its square.
 LONG_WORD = 100
 # Characters of text whose words are looked up together.
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -167,7 +169,7 @@ def encode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger, known, words = shared.value, {}, regex.compile(pattern)
-        for batch in batches:
+        for batch in in_parts(batches):
             tokens = _encoded((t.as_py() or "" for t in batch[1]), merger, known, words)
             yield pa.record_batch([batch[0], pa.array(tokens, pa.binary())], [doc_id, "tokens"])
 
@@ -182,7 +184,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = {rank: piece for piece, rank in shared.value.items()}
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [b"".join(map(pieces.__getitem__, np.frombuffer(t, "<u4").tolist())) for t in batch[at].to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
