@@ -12,40 +12,27 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import percent_label, safe_share
 from tessera.operators.relational import rename_strip_prefix
+from tessera.session import checkpoint_root
 
-# Spark's own bound on the number of distinct pivot values.
-MAX_PIVOT_VALUES = 10000
-
-
-def _column_values(df: DataFrame, col: str, limit: int = MAX_PIVOT_VALUES) -> list:
-    """Distinct values of the pivot column, fetched once and checked against ``limit``.
-
-    Only the distinct keys of one column reach the Spark driver, never rows.
-    """
-    vals = [r[0] for r in df.select(col).distinct().limit(limit + 1).collect()]
-    if len(vals) > limit:
-        raise ValueError(f"column {col!r} has more than {limit} distinct values; a contingency table would be too wide")
-    return vals
+# Groups that the column keys are dealt to when they meet the row keys.
+KEY_GROUPS = 64
 
 
 def crosstab_counts(df: DataFrame, row: str, col: str, name: str = "n") -> DataFrame:
     """Counts of every (row value, column value) pair, absent pairs 0, NULL a value.
 
-    Planned as a grouped count pivoted over the column's distinct values, which
-    fills the holes without a cross join, then unpivoted back to typed keys.
+    The counts are stored once. Zeros for all pairs come from the distinct keys:
+    each row key meets every group of column keys in a join on the group. Keys
+    never reach the Spark driver, so there may be any number of them.
     Output: ``row, col, n``.
     """
-    values = _column_values(df, col)
-    col_type = df.schema[col].dataType
-    if not values:
-        return df.select(row, col).limit(0).withColumn(name, F.lit(0).cast("bigint"))
-    wide = df.groupBy(row).pivot(col, values).agg(F.count(F.lit(1)))
-    cells = wide.columns[1:]
-    structs = [
-        F.struct(F.lit(v).cast(col_type).alias(col), F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(name))
-        for v, c in zip(values, cells)
-    ]
-    return wide.select(row, F.inline(F.array(*structs)))
+    checkpoint_root(df.sparkSession)
+    counts = df.groupBy(row, col).agg(F.count(F.lit(1)).alias(name)).checkpoint()
+    groups = F.explode(F.sequence(F.lit(0), F.lit(KEY_GROUPS - 1)))
+    rows = counts.select(row).distinct().select(row, groups.alias("key_group"))
+    cols = counts.select(col).distinct().withColumn("key_group", F.pmod(F.xxhash64(col), F.lit(KEY_GROUPS)).cast("int"))
+    zeros = rows.join(cols, "key_group").select(row, col, F.lit(0).cast("bigint").alias(name))
+    return zeros.unionByName(counts).groupBy(row, col).agg(F.sum(name).alias(name))
 
 
 def crosstab_totals(counts: DataFrame, col: str, name: str = "n", total: str = "total") -> DataFrame:
@@ -72,11 +59,11 @@ def crosstab_wide(df: DataFrame, row: str, col: str, prefix: str | None = None)
     """The wide count matrix: one row per row value, one column per column value.
 
     Columns are first named ``<prefix><value>`` and the prefix is then
-    stripped, so each grade's column is named by the grade itself.
+    stripped, so each grade's column is named by the grade itself. Spark's own
+    setting bounds the number of columns.
     """
     prefix = prefix if prefix is not None else f"{col}_"
-    values = sorted(_column_values(df, col), key=lambda v: (v is not None, v))
-    wide = df.groupBy(row).pivot(col, values).agg(F.count(F.lit(1)))
+    wide = df.groupBy(row).pivot(col).agg(F.count(F.lit(1)))
     cells = wide.columns[1:]
     named = wide.select(
         row, *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(f"{prefix}{c}") for c in cells]

@@ -61,15 +61,3 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
         os.makedirs(path, exist_ok=True)
     return path
 
-
-def spread(df):
-    """Spread a CPU-heavy input over all cores when it arrives in fewer partitions.
-
-    A small file is read as one split, so parsing it would run in one task;
-    large inputs already have at least as many splits as cores and pass through
-    unchanged, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
