@@ -3,20 +3,20 @@
 A Structured Streaming file source watches the landing folder; its checkpoint
 records which files were taken, so a restart resumes at the next file. Every
 micro-batch checks the headers of its own files on the executors, rejects a
-mismatching file whole (listed with the reason) and writes the accepted lines
-partitioned by day with dynamic partition overwrite, so replaying a batch
-after a failure rewrites the same partitions instead of duplicating them.
+mismatching file whole (listed with the reason), sets lines aside that do not fit
+the schema, and writes the others partitioned by day and batch. Replaying a batch
+after a failure rewrites its own partitions, and a second file for a day adds to
+the first.
 """
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.day_files import DAY_IN_NAME, file_headers, header_line
+from tessera.sources.day_files import CSV_TEXT, DAY_IN_NAME, as_written, file_headers, header_line
 
 
 def ingest_day_files(
@@ -32,14 +32,13 @@ def ingest_day_files(
     """Take every file now in ``landing`` that earlier runs have not taken, then stop."""
     expected = header_line(schema)
     stream = (
-        spark.readStream.schema(schema)
-        .option("header", True)
+        spark.readStream.schema(T.StructType([*schema.fields, T.StructField("_bad_line", T.StringType())]))
+        .options(**CSV_TEXT)
         .option("enforceSchema", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .option("columnNameOfCorruptRecord", "_bad_line")
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(landing)
-        .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("_name"))
+        .select(*as_written(schema), "_bad_line", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("_name"))
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -48,20 +47,15 @@ def ingest_day_files(
             return
         heads = file_headers(batch.sparkSession, files)
         bad = heads.where(F.col("header") != F.lit(expected)).select(
-            F.col("file_path").alias("_file"), F.lit("header differs from the first file").alias("reason")
+            F.col("file_path").alias("_file"), F.lit("header differs from the schema").alias("reason"), F.lit(None).cast("string").alias("line")
         )
-        accepted = batch.join(F.broadcast(bad.select("_file")), "_file", "left_anti")
-        (
-            accepted.withColumn(day_col, F.to_date(F.regexp_extract("_name", DAY_IN_NAME, 1)))
-            .drop("_file", "_name")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_col)
-            .parquet(table)
+        accepted = batch.join(F.broadcast(bad.select("_file")), "_file", "left_anti").withColumn("batch_id", F.lit(batch_id))
+        misfits = accepted.where(F.col("_bad_line").isNotNull()).select(
+            "_file", F.lit("line does not fit the schema").alias("reason"), F.col("_bad_line").alias("line")
         )
-        bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(rejects)
+        lines = accepted.where(F.col("_bad_line").isNull()).withColumn(day_col, F.to_date(F.regexp_extract("_name", DAY_IN_NAME, 1)))
+        _replace(lines.drop("_file", "_name", "_bad_line"), table, day_col, "batch_id")
+        _replace(bad.unionByName(misfits).withColumn("batch_id", F.lit(batch_id)), rejects, "batch_id")
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -78,7 +72,13 @@ def read_ingested(spark: SparkSession, table: str, columns: list[str]) -> DataFr
 
 
 def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
-    """Rejected files with the reason; empty when none was rejected."""
-    if not os.path.exists(rejects.replace("file:", "")):
-        return spark.createDataFrame([], "_file string, reason string, batch_id int")
-    return spark.read.parquet(rejects)
+    """Rejected files and lines with the reason; empty when there are none."""
+    try:
+        return spark.read.parquet(rejects)
+    except AnalysisException:
+        # Nothing has been rejected so far, so there is no table yet.
+        return spark.createDataFrame([], "_file string, reason string, line string, batch_id int")
+
+
+def _replace(rows: DataFrame, path: str, *keys: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)

@@ -1,11 +1,15 @@
 """Keep an invoice summary table current by merging daily files into it by key.
 
-The table is partitioned by a hash bucket of the invoice number. Merging a
-file rewrites only the buckets the file touches: their rows are combined with
-the file's per-invoice partial sums, staged under the shared checkpoint
-folder, then swapped in with dynamic partition overwrite. Each bucket records
-the last file day merged into it, so a re-delivered file, or a file replayed
-after a stop, changes nothing, and a restart resumes at the next day.
+Three tables lie in one folder:
+
+- ``parts``: per-invoice sums of every file, by invoice day and file day
+- ``summary``: the sums of all files, by invoice day
+- ``merged``: the days of the files that are fully merged
+
+A file first replaces its own parts, then the invoice days it touches are summed
+anew from the parts, and only then is the file noted as merged. So files may
+come in any order, a merged file that comes again is passed over, and a file
+that was stopped midway is simply merged again.
 """
 
 from __future__ import annotations
@@ -16,8 +20,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import scratch_dir
-
 SUMMARY_COLUMNS = [
     "invoice_no",
     "n_lines",
@@ -31,73 +33,52 @@ SUMMARY_COLUMNS = [
 
 
 def invoice_partials(lines: DataFrame) -> DataFrame:
-    """Per-invoice sums of one batch of lines; all of them combine associatively."""
+    """Per-invoice sums of the lines of each file; all of them combine associatively.
+
+    All lines of an invoice share one time, which gives the invoice its day.
+    """
     ok = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & ~F.isnan("unit_price")
-    return lines.groupBy("invoice_no").agg(
+    return lines.groupBy(F.to_date("invoice_ts").alias("invoice_day"), "file_day", "invoice_no").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.coalesce(F.sum(F.when(ok, F.col("quantity") * F.col("unit_price"))), F.lit(0.0)).alias("revenue"),
         F.max("customer_id").alias("customer_id"),
         F.min("invoice_ts").alias("first_ts"),
-        F.min("file_day").alias("first_file_day"),
-        F.max("file_day").alias("last_file_day"),
     )
 
 
-def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("bucket", "invoice_no").agg(
+def _combine(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("invoice_day", "invoice_no").agg(
         F.sum("n_lines").cast("bigint").alias("n_lines"),
         F.sum("total_quantity").cast("bigint").alias("total_quantity"),
         F.sum("revenue").alias("revenue"),
         F.max("customer_id").alias("customer_id"),
         F.min("first_ts").alias("first_ts"),
-        F.min("first_file_day").alias("first_file_day"),
-        F.max("last_file_day").alias("last_file_day"),
+        F.min("file_day").alias("first_file_day"),
+        F.max("file_day").alias("last_file_day"),
     )
 
 
-def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The invoice table, or None before the first merge."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_day(spark: SparkSession, table: str, lines: DataFrame, day, buckets: int = 64) -> None:
-    """Merge one day's lines into the invoice table at ``table``."""
-    part = invoice_partials(lines).withColumn("bucket", F.pmod(F.xxhash64("invoice_no"), F.lit(buckets)).cast("int"))
-    current = _read_table(spark, table)
-    if current is not None:
-        touched = part.select("bucket").distinct()
-        old = current.join(F.broadcast(touched), "bucket", "left_semi")
-        done = old.groupBy("bucket").agg(F.max("applied_through").alias("t")).where(F.col("t") >= F.lit(day))
-        part = part.join(F.broadcast(done.select("bucket")), "bucket", "left_anti")
-        old = old.join(F.broadcast(done.select("bucket")), "bucket", "left_anti").drop("applied_through")
-        merged = _combine(old.unionByName(part))
-    else:
-        merged = _combine(part)
-    merged = merged.withColumn("applied_through", F.lit(day).cast("date"))
-    stage = scratch_dir(spark, "invoice-merge")
-    merged.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    if staged.limit(1).count() == 0:
-        # Every touched bucket already holds this day: a re-delivery, nothing to do.
-        return
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
+def _replace(rows: DataFrame, path: str, *keys: str) -> None:
+    """Write ``rows``, replacing only the partitions that they belong to."""
+    rows.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
-def merged_through(spark: SparkSession, table: str):
-    """The last file day fully merged, or None for a new table."""
-    current = _read_table(spark, table)
-    if current is None:
-        return None
-    return current.agg(F.max("applied_through")).first()[0]
+def merge_lines(spark: SparkSession, table: str, lines: DataFrame) -> None:
+    """Merge the lines of one or more whole files into the invoice table at ``table``."""
+    parts = f"{table}/parts"
+    _replace(invoice_partials(lines), parts, "invoice_day", "file_day")
+    # Calendar days: a few per file, however many lines it has.
+    days = [r[0] for r in lines.select(F.to_date("invoice_ts")).distinct().collect()]
+    _replace(_combine(spark.read.parquet(parts).where(F.col("invoice_day").isin(days))), f"{table}/summary", "invoice_day")
+
+
+def merged_days(spark: SparkSession, table: str) -> set:
+    """Days of the files that are fully merged; empty for a new table."""
+    try:
+        return {r[0] for r in spark.read.parquet(f"{table}/merged").select("file_day").distinct().collect()}
+    except AnalysisException:
+        return set()
 
 
 def merge_day_files(
@@ -105,23 +86,21 @@ def merge_day_files(
     table: str,
     day_files: dict,
     read_lines: Callable[[SparkSession, list[str]], DataFrame],
-    buckets: int = 64,
     max_days_per_merge: int = 1,
 ) -> None:
-    """Merge each day file newer than the last merged day, in day order.
+    """Merge each day file that is not merged yet, in day order.
 
     ``day_files`` maps a day to its file; ``read_lines`` reads a list of files
     into lines with ``file_day``. A job that fell behind may merge up to
-    ``max_days_per_merge`` consecutive days in one pass; the result equals
-    merging them one by one. Only file names and days pass through the Spark
-    driver; each pass reads just its own files.
+    ``max_days_per_merge`` files in one pass; the result equals merging them one
+    by one. Only file names and days pass through the Spark driver.
     """
-    last = merged_through(spark, table)
-    pending = sorted(d for d in day_files if last is None or d > last)
+    pending = sorted(set(day_files) - merged_days(spark, table))
     for i in range(0, len(pending), max_days_per_merge):
         group = pending[i : i + max_days_per_merge]
-        merge_day(spark, table, read_lines(spark, [day_files[d] for d in group]), group[-1], buckets)
+        merge_lines(spark, table, read_lines(spark, [day_files[d] for d in group]))
+        spark.createDataFrame([(d,) for d in group], "file_day date").coalesce(1).write.mode("append").parquet(f"{table}/merged")
 
 
 def read_summary(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*SUMMARY_COLUMNS)
+    return spark.read.parquet(f"{table}/summary").select(*SUMMARY_COLUMNS)
