@@ -61,13 +61,14 @@ def stream_daily_totals(
     )
     per_invoice = (
         lines.withWatermark("event_ts", f"{lateness_days + files_per_batch} days")
-        .groupBy(F.window("event_ts", "1 day").alias("day"), "invoice_no")
+        # The window serves the watermark; the day itself does not depend on the session's time zone.
+        .groupBy(F.window("event_ts", "1 day").alias("day"), F.to_date("invoice_ts").alias("sale_day"), "invoice_no")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.sum("quantity").cast("bigint").alias("total_quantity"),
             F.count_if(F.col("file_day") > F.to_date("invoice_ts")).alias("late_lines"),
         )
-        .select(F.to_date(F.col("day.start")).alias("sale_day"), "invoice_no", "n_lines", "total_quantity", "late_lines")
+        .select("sale_day", "invoice_no", "n_lines", "total_quantity", "late_lines")
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
