@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import profiling, relational
@@ -345,3 +345,38 @@ def customer_segments(spark: SparkSession, base_dir: str, k: int = 4, seed: int
     return model.assign(feats, "features", "segment").select(
         "customer_id", "n_invoices", "units", "spend", "segment", "centroid"
     )
+
+
+def daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue of every calendar day from the first sale to the last, and its mean over seven days.
+
+    Days without lines have revenue 0. Only one row per day goes through the
+    window, however many lines a day has.
+    """
+    priced = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & ~F.isnan("unit_price")
+    days = (
+        read_table(spark, base_dir, RETAIL_LINES)
+        .groupBy(F.to_date("invoice_ts").alias("sale_day"))
+        .agg(F.sum(F.when(priced, F.col("quantity") * F.col("unit_price"))).alias("sold"))
+    )
+    calendar = days.agg(F.sequence(F.min("sale_day"), F.max("sale_day")).alias("all_days")).select(
+        F.explode("all_days").alias("sale_day")
+    )
+    week = Window.orderBy("sale_day").rowsBetween(-6, 0)
+    return (
+        calendar.join(days, "sale_day", "left")
+        .select("sale_day", F.coalesce("sold", F.lit(0.0)).alias("revenue"))
+        .withColumn("revenue_7d", F.avg("revenue").over(week))
+    )
+
+
+DAILY_TREND_SQL = """
+WITH days AS (
+  SELECT CAST(invoice_ts AS DATE) AS sale_day,
+         sum(CASE WHEN CAST(unit_price AS VARCHAR) <> 'nan' THEN quantity * unit_price END) AS sold
+  FROM retail_lines GROUP BY 1),
+calendar AS (
+  SELECT CAST(unnest(generate_series(min(sale_day), max(sale_day), INTERVAL 1 DAY)) AS DATE) AS sale_day FROM days)
+SELECT sale_day, coalesce(sold, 0.0) AS revenue,
+       avg(coalesce(sold, 0.0)) OVER (ORDER BY sale_day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS revenue_7d
+FROM calendar LEFT JOIN days USING (sale_day)"""

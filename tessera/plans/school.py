@@ -132,7 +132,9 @@ def component_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def largest_component(spark: SparkSession, base_dir: str) -> DataFrame:
     """People of the largest strongly connected component, with the component id."""
-    return school_graph_report(spark, base_dir).largest
+    graph, _ = school_graph(spark, base_dir)
+    components = g._materialise(g.strong_components(graph).select("id", "component"))
+    return _people_columns(graph.vertices.join(g.largest_component(components), "id"))
 
 
 @dataclass

@@ -58,6 +58,11 @@ def column_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.column_ranges(wine_samples(spark, base_dir), WINE_COLUMNS)
 
 
+def correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly each two of the twelve columns move together."""
+    return profiling.pair_correlations(read_table(spark, base_dir, WINE_SAMPLES), WINE_COLUMNS)
+
+
 def missing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.missing_counts(wine_samples(spark, base_dir), WINE_COLUMNS)
 
