@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import safe_share
 from tessera.operators.features import label_indexer, slot_indexer
 
 
@@ -65,17 +66,23 @@ def class_labels(model: PipelineModel) -> list[str]:
     return list(model.stages[0].labels)
 
 
-def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
+def scorer(model: PipelineModel) -> PipelineModel:
+    """The fitted pipeline without its label indexer: features in, label code out."""
+    return PipelineModel(stages=model.stages[1:])
+
+
+def predict(model: PipelineModel, df: DataFrame, label: str = "label") -> DataFrame:
     """Input plus ``indexed_label``, ``probability`` (array), ``prediction`` and the decoded
-    ``predicted_label``; codes are integers."""
-    labels = class_labels(model)
-    decoded = F.array(*[F.lit(float(x)) for x in labels])
-    out = model.transform(df)
+    ``predicted_label``; codes are integers. A label unseen in training gets the next free code."""
+    labels = F.array(*[F.lit(float(x)) for x in class_labels(model)])
+    known = F.array_position(labels, F.col(label).cast("double")) - 1
     return (
-        out.withColumn("indexed_label", F.col("indexed_label").cast("int"))
+        scorer(model)
+        .transform(df)
+        .withColumn("indexed_label", F.when(known >= 0, known).otherwise(F.size(labels)).cast("int"))
         .withColumn("prediction", F.col("prediction").cast("int"))
         .withColumn("probability", vector_to_array(F.col("probability")))
-        .withColumn("predicted_label", F.element_at(decoded, F.col("prediction") + 1))
+        .withColumn("predicted_label", F.element_at(labels, F.col("prediction") + 1))
     )
 
 
@@ -87,3 +94,26 @@ def accuracy(predictions: DataFrame, label: str = "indexed_label", prediction: s
     )
     acc = F.when(F.col("n_test") > 0, F.col("n_correct") / F.col("n_test"))
     return agg.select("n_test", "n_correct", acc.alias("accuracy"), (F.lit(1.0) - acc).alias("test_error"))
+
+
+def label_report(predictions: DataFrame, label: str = "label", predicted: str = "predicted_label") -> DataFrame:
+    """Precision and recall of every label that a row has or was given.
+
+    Returns ``label, n_actual, n_predicted, n_correct, precision, recall``; a
+    share of nothing is NULL.
+    """
+    right = (F.col(label) == F.col(predicted)).cast("int")
+    sides = F.array(
+        F.struct(F.col(label).alias("label"), F.lit(1).alias("actual"), F.lit(0).alias("given"), right.alias("right")),
+        F.struct(F.col(predicted).alias("label"), F.lit(0).alias("actual"), F.lit(1).alias("given"), F.lit(0).alias("right")),
+    )
+    return (
+        predictions.select(F.inline(sides))
+        .groupBy("label")
+        .agg(F.sum("actual").alias("n_actual"), F.sum("given").alias("n_predicted"), F.sum("right").alias("n_correct"))
+        .select(
+            "*",
+            safe_share(F.col("n_correct"), F.col("n_predicted")).alias("precision"),
+            safe_share(F.col("n_correct"), F.col("n_actual")).alias("recall"),
+        )
+    )

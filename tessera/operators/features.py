@@ -4,10 +4,10 @@ slot recoding, feature assembly and keyed train/test splits."""
 from __future__ import annotations
 
 from pyspark.ml.feature import StringIndexer, VectorIndexer, VectorIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.columns import missing_flags
 
@@ -29,28 +29,33 @@ def label_indexer(label: str = "label", out: str = "indexed_label", invalid: str
 
 
 def sparse_vectors(indices: str, vals: str, size: int) -> Column:
-    """The MLlib sparse vector of a point given its non-zero ``(indices, vals)``.
+    """The MLlib sparse vector of a point given its ``(indices, vals)``.
 
-    Spark SQL has no built-in that makes a sparse vector from two arrays, so a
-    one-line Arrow-batched Python helper wraps them; building a dense array
-    slot by slot with higher-order functions was five times slower, and kept
-    every zero.
+    Spark SQL has no function that makes one from two arrays, but it can read a
+    vector from JSON, so the points never leave the JVM.
     """
+    layout = F.struct(
+        F.lit(0).alias("type"), F.lit(size).alias("size"), F.col(indices).alias("indices"), F.col(vals).alias("values")
+    )
+    text = F.to_json(F.struct(layout.alias("vector")))
+    return F.from_json(text, T.StructType([T.StructField("vector", VectorUDT())]))["vector"]
 
-    def to_vector(idx, v):
-        return SparseVector(size, idx, v)
 
-    return F.udf(to_vector, VectorUDT(), useArrow=True)(F.col(indices), F.col(vals))
+def sparse_arrays(vector_col: str) -> tuple[Column, Column]:
+    """``(indices, vals)`` of the non-zero slots of a sparse vector column."""
+    parts = F.unwrap_udt(F.col(vector_col))
+    entries = F.filter(F.arrays_zip(parts["indices"].alias("i"), parts["values"].alias("v")), lambda e: e["v"] != 0)
+    return F.transform(entries, lambda e: e["i"]), F.transform(entries, lambda e: e["v"])
 
 
-def sparse_arrays(vector_col: str, size: int) -> tuple[Column, Column]:
-    """``(indices, vals)`` of the non-zero slots of a vector column."""
-    arr = vector_to_array(F.col(vector_col))
-    entries = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.struct(i.alias("i"), arr[i].alias("v"))),
-        lambda e: e["v"] != 0,
-    )
-    return F.transform(entries, lambda e: e["i"]), F.transform(entries, lambda e: e["v"])
+def with_written_zeros(points: DataFrame, slots: list[int]) -> DataFrame:
+    """Points whose ``indices`` and ``vals`` have an entry for each of ``slots``, 0 where there was none."""
+    if not slots:
+        return points
+    absent = F.array_except(F.array(*(F.lit(s) for s in slots)), F.col("indices"))
+    zeros = F.transform(absent, lambda i: F.struct(i.alias("i"), F.lit(0.0).alias("v")))
+    entries = F.array_sort(F.concat(F.arrays_zip(F.col("indices").alias("i"), F.col("vals").alias("v")), zeros))
+    return points.withColumns({"indices": F.transform(entries, lambda e: e["i"]), "vals": F.transform(entries, lambda e: e["v"])})
 
 
 def slot_indexer(
@@ -78,6 +83,15 @@ def category_map_rows(model: VectorIndexerModel) -> list[tuple[int, float, int,
     return rows
 
 
+def slots_without_zero(model: VectorIndexerModel) -> list[int]:
+    """Categorical slots in which 0 was never seen.
+
+    The fitted indexer only checks stored entries, so a point that leaves such a
+    slot out must store its 0 (see ``with_written_zeros``) to count as unseen.
+    """
+    return sorted(int(slot) for slot, codes in model.categoryMaps.items() if 0.0 not in dict(codes))
+
+
 def assemble(df: DataFrame, columns: list[str], out: str = "features", invalid: str = "skip") -> DataFrame:
     """Pack ``columns`` in order into an array column ``out``.
 

@@ -167,7 +167,7 @@ def quality_tree_run(spark: SparkSession, base_dir: str) -> TreeRun:
     test = tagged.where(F.col("part") == "test")
     pipe = classification.tree_pipeline(label="quality", features="features", slot_invalid=None, seed=SEED)
     model = classification.fit(pipe, train)
-    preds = classification.predict(model, test)
+    preds = classification.predict(model, test, "quality")
     return TreeRun(preds, classification.accuracy(preds))
 
 

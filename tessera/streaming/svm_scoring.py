@@ -7,15 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.features import sparse_vectors
+from tessera.operators.classification import scorer
+from tessera.operators.features import slots_without_zero, sparse_vectors, with_written_zeros
 from tessera.sources import svm_text
 
 
-def scoring_model(model: PipelineModel) -> PipelineModel:
-    """The fitted pipeline without its label indexer: features in, label code out."""
-    return PipelineModel(stages=model.stages[1:])
-
-
 def stream_predictions(
     spark: SparkSession,
     landing: str,
@@ -30,8 +26,9 @@ def stream_predictions(
     ``line_id, prediction`` to a Parquet sink exactly once, then stop."""
     lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     points = svm_text.valid_points(svm_text.parse_lines(lines))
+    points = with_written_zeros(points, slots_without_zero(model.stages[1]))
     feats = points.withColumn("features", sparse_vectors("indices", "vals", size))
-    scored = scoring_model(model).transform(feats).select("line_id", F.col("prediction").cast("int").alias("prediction"))
+    scored = scorer(model).transform(feats).select("line_id", F.col("prediction").cast("int").alias("prediction"))
     query = (
         scored.writeStream.format("parquet")
         .option("path", sink)
