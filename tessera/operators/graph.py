@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import number_rows
 from tessera.session import checkpoint_root
 
 
@@ -100,9 +101,10 @@ def top_vertex(graph: Graph, attr: str) -> DataFrame:
     )
 
 
-def _simple_edges(graph: Graph) -> DataFrame:
-    """Distinct ``(src, dst)`` pairs without self-loops, materialised once."""
-    return _materialise(graph.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+def counted_edges(graph: Graph) -> DataFrame:
+    """Distinct ``(src, dst)`` pairs without self-loops and how often each occurs (``m``), stored once."""
+    edges = graph.edges.where(F.col("src") != F.col("dst"))
+    return _materialise(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")))
 
 
 def bfs_levels(
@@ -171,8 +173,8 @@ def shortest_paths(graph: Graph, source_pred, target_pred, max_hops: int = 10) -
     empty = spark.createDataFrame(
         [], "source_id bigint, target_id bigint, hops int, vertices array<bigint>, edge_paths bigint"
     )
-    simple = _simple_edges(graph)
-    levels, hops = bfs_levels(simple, sources, targets, max_hops)
+    edges = counted_edges(graph)
+    levels, hops = bfs_levels(edges, sources, targets, max_hops)
     if hops is None:
         return empty
     if hops == 0:
@@ -184,12 +186,11 @@ def shortest_paths(graph: Graph, source_pred, target_pred, max_hops: int = 10) -
             F.array(F.col("id")).alias("vertices"),
             F.lit(1).cast("bigint").alias("edge_paths"),
         )
-    mult = graph.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     # Backward pass: keep level vertices with an edge into the kept next level.
     on_path = [None] * (hops + 1)
     on_path[hops] = _materialise(levels[hops].join(targets, "id", "left_semi"))
     for i in range(hops - 1, -1, -1):
-        step = simple.join(on_path[i + 1].withColumnRenamed("id", "dst"), "dst", "left_semi")
+        step = edges.join(on_path[i + 1].withColumnRenamed("id", "dst"), "dst", "left_semi")
         on_path[i] = _materialise(
             levels[i].join(step.select(F.col("src").alias("id")).distinct(), "id", "left_semi")
         )
@@ -197,7 +198,7 @@ def shortest_paths(graph: Graph, source_pred, target_pred, max_hops: int = 10) -
     paths = on_path[0].select(F.array(F.col("id")).alias("vertices"), F.col("id").alias("last"), F.lit(1).cast("bigint").alias("edge_paths"))
     for i in range(hops):
         step = (
-            mult.join(on_path[i].withColumnRenamed("id", "src"), "src", "left_semi")
+            edges.join(on_path[i].withColumnRenamed("id", "src"), "src", "left_semi")
             .join(on_path[i + 1].withColumnRenamed("id", "dst"), "dst", "left_semi")
         )
         paths = (
@@ -237,76 +238,99 @@ def two_hop_walks(graph: Graph) -> DataFrame:
     )
 
 
-def two_hop_reach(graph: Graph) -> DataFrame:
-    """``id, n_two_hop``: distinct vertices c != a reached from a by a two-edge walk.
+def two_hop_reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``id, n_two_hop`` for every vertex of ``starts``: distinct other vertices that a two-edge walk reaches.
 
-    Both edge sides are deduplicated to distinct pairs before the join, and the
-    ``(a, c)`` pairs are deduplicated before counting.
+    ``edges`` holds distinct ``(src, dst)`` pairs, self-loops included.
     """
-    e = graph.edges.select("src", "dst").distinct()
     pairs = (
-        e.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .join(e.select(F.col("src").alias("b"), F.col("dst").alias("c")), "b")
-        .where(F.col("a") != F.col("c"))
-        .select("a", "c")
+        edges.select(F.col("src").alias("id"), F.col("dst").alias("b"))
+        .join(starts.select("id"), "id", "left_semi")
+        .join(edges.select(F.col("src").alias("b"), F.col("dst").alias("c")), "b")
+        .where(F.col("id") != F.col("c"))
+        .select("id", "c")
         .distinct()
     )
-    return pairs.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("n_two_hop"))
+    counts = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("n_two_hop"))
+    return starts.select("id").join(counts, "id", "left").select("id", F.coalesce("n_two_hop", F.lit(0)).alias("n_two_hop"))
 
 
-def _min_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """``id, fwd, bwd``: the smallest id that reaches each vertex and the smallest it reaches.
+def most_two_hop(graph: Graph, n: int) -> DataFrame:
+    """The ``n`` vertices with the largest two-hop reach and their ``rank``, ties to the smaller id.
 
-    Both labels spread together, two hops per round. Only vertices whose labels
-    dropped in the last round send offers, and each round is a single
-    checkpointed frame that also flags what changed.
+    A vertex reaches at most as many others as its neighbours have outgoing
+    edges together. The vertices with the highest such bounds are counted
+    first; after that only those whose bound is no lower than the ``n``-th best
+    count are, so most pairs are never built.
     """
-    labels = _materialise(
-        vertices.select("id", F.col("id").alias("fwd"), F.col("id").alias("bwd"), F.lit(True).alias("changed"))
+    edges = _materialise(graph.edges.select("src", "dst").distinct())
+    degrees = edges.groupBy(F.col("src").alias("dst")).agg(F.count(F.lit(1)).alias("onward"))
+    reach = edges.join(degrees, "dst").groupBy(F.col("src").alias("id")).agg(F.sum("onward").alias("bound"))
+    bounds = _materialise(
+        graph.vertices.select("id").join(reach, "id", "left").select("id", F.coalesce("bound", F.lit(0)).alias("bound"))
     )
+    order = [F.col("n_two_hop").desc(), F.col("id").asc()]
+    first = two_hop_reach(edges, bounds.orderBy(F.desc("bound"), "id").limit(n)).agg(F.min("n_two_hop")).first()[0] or 0
+    return (
+        two_hop_reach(edges, bounds.where(F.col("bound") >= first))
+        .orderBy(*order)
+        .limit(n)
+        .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    )
+
+
+def _drop_loose_ends(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split off vertices that no edge enters or no edge leaves, again and again until none is left.
+
+    No cycle passes through them, so each is a strong component of its own.
+    Returns the vertices and edges that stay, and those split off.
+    """
     while True:
-        changed = labels.where("changed")
-        if changed.limit(1).count() == 0:
-            return labels.drop("changed")
-        # Offers travel two hops per round: the best one-hop offer per vertex is
-        # forwarded once more, so work per round stays bounded by the edge count.
-        fwd1 = (
-            edges.join(changed.select(F.col("id").alias("src"), "fwd"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("fwd").alias("of"))
-        )
-        fwd2 = (
-            edges.join(fwd1.select(F.col("id").alias("src"), "of"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("of").alias("of"))
-        )
-        bwd1 = (
-            edges.join(changed.select(F.col("id").alias("dst"), "bwd"), "dst")
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.min("bwd").alias("ob"))
+        inner = edges.select(F.col("src").alias("id")).distinct().join(edges.select(F.col("dst").alias("id")).distinct(), "id")
+        kept = _materialise(
+            edges.join(inner.select(F.col("id").alias("src")), "src", "left_semi").join(
+                inner.select(F.col("id").alias("dst")), "dst", "left_semi"
+            )
         )
-        bwd2 = (
-            edges.join(bwd1.select(F.col("id").alias("dst"), "ob"), "dst")
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.min("ob").alias("ob"))
+        if kept.count() == edges.count():
+            inner = _materialise(inner)
+            return inner, kept, vertices.join(inner, "id", "left_anti")
+        edges = kept
+
+
+def _least_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, fwd, bwd``: the smallest id that reaches each vertex and the smallest it reaches.
+
+    Every vertex has a row per direction, and every edge too, so one join passes
+    both labels on. Only labels that fell in the last round are passed on, over
+    two edges at a time.
+    """
+    ways = _materialise(
+        edges.select(F.lit(0).alias("way"), F.col("src").alias("id"), F.col("dst").alias("to")).unionByName(
+            edges.select(F.lit(1).alias("way"), F.col("dst").alias("id"), F.col("src").alias("to"))
         )
-        no_b = F.when(F.lit(False), F.col("of")).alias("ob")
-        no_f = F.when(F.lit(False), F.col("ob")).alias("of")
-        offers = (
-            fwd1.select("id", "of", no_b)
-            .unionByName(fwd2.select("id", "of", no_b))
-            .unionByName(bwd1.select("id", no_f, "ob"))
-            .unionByName(bwd2.select("id", no_f, "ob"))
-            .groupBy("id")
-            .agg(F.min("of").alias("of"), F.min("ob").alias("ob"))
+    )
+
+    def passed_on(labels: DataFrame) -> DataFrame:
+        return (
+            ways.join(labels.select("way", "id", "label"), ["way", "id"])
+            .groupBy("way", F.col("to").alias("id"))
+            .agg(F.min("label").alias("label"))
         )
-        nf = F.least(F.col("fwd"), F.coalesce(F.col("of"), F.col("fwd")))
-        nb = F.least(F.col("bwd"), F.coalesce(F.col("ob"), F.col("bwd")))
+
+    labels = _materialise(
+        vertices.select(F.explode(F.array(F.lit(0), F.lit(1))).alias("way"), "id", F.col("id").alias("label"), F.lit(True).alias("fell"))
+    )
+    while not (fallen := labels.where("fell")).isEmpty():
+        once = passed_on(fallen)
+        offers = once.unionByName(passed_on(once)).groupBy("way", "id").agg(F.min("label").alias("offer"))
+        fell = F.coalesce(F.col("offer") < F.col("label"), F.lit(False))
         labels = _materialise(
-            labels.join(offers, "id", "left").select(
-                "id", nf.alias("fwd"), nb.alias("bwd"), ((nf < F.col("fwd")) | (nb < F.col("bwd"))).alias("changed")
-            )
+            labels.join(offers, ["way", "id"], "left").select("way", "id", F.least("label", "offer").alias("label"), fell.alias("fell"))
         )
+    return labels.groupBy("id").agg(
+        F.min(F.when(F.col("way") == 0, F.col("label"))).alias("fwd"), F.min(F.when(F.col("way") == 1, F.col("label"))).alias("bwd")
+    )
 
 
 def strong_components(graph: Graph, max_rounds: int | None = None) -> DataFrame:
@@ -314,7 +338,7 @@ def strong_components(graph: Graph, max_rounds: int | None = None) -> DataFrame:
     by its smallest vertex id, computed to completion unless ``max_rounds`` is given
     (vertices left unsettled then carry ``finished = False`` and their current label).
 
-    Each round gives every vertex the smallest id that reaches it (``fwd``) and
+    Vertices that no cycle can pass through are split off first. Each round gives every vertex the smallest id that reaches it (``fwd``) and
     the smallest id it reaches (``bwd``). Where they agree, that id reaches the
     vertex and is reached by it, so it is in the vertex's component, and it is
     the component's smallest id: the vertex is settled. A component always lies
@@ -322,30 +346,28 @@ def strong_components(graph: Graph, max_rounds: int | None = None) -> DataFrame:
     class; the graph falls apart into independent pieces, and each piece
     settles at least the component of its smallest id per round.
     """
-    spark = graph.vertices.sparkSession
     vertices = _materialise(graph.vertices.select("id"))
-    edges = _simple_edges(graph)
-    done: list[DataFrame] = []
+    edges = counted_edges(graph).select("src", "dst")
+    own = F.col("id").alias("component")
+    done = vertices.limit(0).select("id", own, F.lit(True).alias("finished"))
     rounds = 0
-    while vertices.limit(1).count() > 0:
-        labels = _min_labels(vertices, edges)
+    while True:
+        vertices, edges, loose = _drop_loose_ends(vertices, edges)
+        done = done.unionByName(loose.select("id", own, F.lit(True).alias("finished")))
+        if vertices.isEmpty():
+            break
+        labels = _materialise(_least_labels(vertices, edges))
         if max_rounds is not None and rounds >= max_rounds:
-            done.append(labels.select("id", F.col("fwd").alias("component"), F.lit(False).alias("finished")))
+            done = done.unionByName(labels.select("id", F.col("fwd").alias("component"), F.lit(False).alias("finished")))
             break
         rounds += 1
-        settled = labels.where(F.col("fwd") == F.col("bwd"))
-        done.append(settled.select("id", F.col("fwd").alias("component"), F.lit(True).alias("finished")))
-        rest = _materialise(labels.where(F.col("fwd") != F.col("bwd")))
-        src = rest.select(F.col("id").alias("src"), F.col("fwd").alias("f"), F.col("bwd").alias("b"))
-        dst = rest.select(F.col("id").alias("dst"), F.col("fwd").alias("f"), F.col("bwd").alias("b"))
-        edges = _materialise(edges.join(src, "src").join(dst, ["dst", "f", "b"]).select("src", "dst"))
+        settled = F.col("fwd") == F.col("bwd")
+        done = done.unionByName(labels.where(settled).select("id", F.col("fwd").alias("component"), F.lit(True).alias("finished")))
+        rest = labels.where(~settled)
+        src, dst = (rest.select(F.col("id").alias(end), "fwd", "bwd") for end in ("src", "dst"))
+        edges = _materialise(edges.join(src, "src").join(dst, ["dst", "fwd", "bwd"]).select("src", "dst"))
         vertices = rest.select("id")
-    if not done:
-        return spark.createDataFrame([], "id bigint, component bigint, finished boolean")
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return _materialise(out)
+    return _materialise(done)
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
@@ -361,3 +383,93 @@ def largest_component(components: DataFrame) -> DataFrame:
     """
     top = component_sizes(components).orderBy(F.col("size").desc(), F.col("component").asc()).limit(1)
     return components.join(F.broadcast(top.select("component")), "component", "left_semi")
+
+
+def ranked_components(components: DataFrame) -> DataFrame:
+    """``position, component, size``, largest first and ties to the smaller id; rows come in that order."""
+    sizes = component_sizes(components).orderBy(F.desc("size"), "component")
+    return number_rows(sizes, "position").select("position", "component", "size")
+
+
+def undirected(edges: DataFrame) -> DataFrame:
+    """Distinct neighbours ``(a, b)``, each pair once in either order; self-loops are left out."""
+    pairs = edges.where(F.col("src") != F.col("dst")).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    return pairs.union(pairs.select("b", "a")).distinct()
+
+
+def triangle_counts(graph: Graph) -> DataFrame:
+    """``id, neighbours, triangles, closure`` for every vertex.
+
+    Each triangle is found once, from its corner with the fewest neighbours: a
+    pair is kept in the direction of the better connected vertex, so even a hub
+    has few pairs to combine. ``closure`` is the share of pairs of neighbours
+    that are neighbours themselves, NULL for fewer than two neighbours.
+    """
+    pairs = _materialise(undirected(graph.edges))
+    degrees = _materialise(pairs.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("neighbours")))
+    a = degrees.select(F.col("id").alias("a"), F.col("neighbours").alias("na"))
+    b = degrees.select(F.col("id").alias("b"), F.col("neighbours").alias("nb"))
+    up = _materialise(pairs.join(a, "a").join(b, "b").where(F.struct("na", "a") < F.struct("nb", "b")).select("a", "b"))
+    corners = (
+        up.join(up.select("a", F.col("b").alias("c")), "a")
+        .join(up.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"])
+        .select(F.explode(F.array("a", "b", "c")).alias("id"))
+    )
+    triangles = corners.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    n, found = F.coalesce("neighbours", F.lit(0)), F.coalesce("triangles", F.lit(0))
+    return (
+        graph.vertices.select("id")
+        .join(degrees, "id", "left")
+        .join(triangles, "id", "left")
+        .select("id", n.alias("neighbours"), found.alias("triangles"), F.when(n > 1, 2 * found / (n * (n - 1))).alias("closure"))
+    )
+
+
+def shared_friends(friendships: DataFrame, n: int) -> DataFrame:
+    """For every vertex, the ``n`` others it shares most friends with and is no friend of.
+
+    Returns ``id, rank, suggested, n_common``, ties to the smaller id.
+    """
+    pairs = _materialise(undirected(friendships))
+    common = (
+        pairs.select(F.col("b").alias("friend"), "a")
+        .join(pairs.select(F.col("a").alias("friend"), F.col("b").alias("c")), "friend")
+        .where(F.col("a") != F.col("c"))
+        .groupBy("a", "c")
+        .agg(F.count(F.lit(1)).alias("n_common"))
+        .join(pairs.withColumnRenamed("b", "c"), ["a", "c"], "left_anti")
+    )
+    best = Window.partitionBy("a").orderBy(F.desc("n_common"), "c")
+    return (
+        common.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= n)
+        .select(F.col("a").alias("id"), "rank", F.col("c").alias("suggested"), "n_common")
+    )
+
+
+def influence(graph: Graph, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """``id, score``: PageRank over all edges, repeats and self-loops counting; scores sum to 1.
+
+    What vertices without outgoing edges hold is spread evenly, as the base
+    share is. It therefore only scales all scores alike, which one division at the
+    end makes up for. Rounds go on until no score moves by more than
+    ``tolerance`` of itself.
+    """
+    links = graph.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
+    out = graph.edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    shares = _materialise(links.join(out, "src").select("src", "dst", (damping * F.col("m") / F.col("out")).alias("share")))
+    scores = _materialise(graph.vertices.select("id", F.lit(1.0).alias("score"), F.lit(1.0).alias("moved")))
+
+    def step(scores: DataFrame) -> DataFrame:
+        given = (
+            shares.join(scores.select(F.col("id").alias("src"), "score"), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum(F.col("share") * F.col("score")).alias("given"))
+        )
+        new = F.lit(1 - damping) + F.coalesce("given", F.lit(0.0))
+        return scores.join(given, "id", "left").select("id", new.alias("score"), (F.abs(new - F.col("score")) / new).alias("moved"))
+
+    while (scores.agg(F.max("moved")).first()[0] or 0) > tolerance:
+        scores = _materialise(step(step(scores)))
+    total = scores.agg(F.sum("score").alias("total"))
+    return scores.select("id", (F.col("score") / total.scalar()).alias("score"))

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def project_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """The named columns, in the given order."""
-    return df.select(*columns)
+from tessera.session import checkpoint_root
 
 
 def filter_prefix(df: DataFrame, column: str, prefix: str) -> DataFrame:
@@ -115,3 +112,19 @@ def rename_strip_prefix(df: DataFrame, prefix: str) -> DataFrame:
     if len(set(final)) != len(final):
         raise ValueError(f"stripping {prefix!r} makes column names collide: {final}")
     return df.withColumnsRenamed(mapping) if mapping else df
+
+
+def number_rows(ordered: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a sorted DataFrame from 1; they keep their order.
+
+    The rows are stored first, so sorting happens once and in many tasks. Each
+    partition is then numbered on its own, behind the rows of those before it;
+    only one count per partition goes through a single task.
+    """
+    checkpoint_root(ordered.sparkSession)
+    within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    rows = ordered.checkpoint().select("*", F.spark_partition_id().alias("_part"), within.alias("_within"))
+    sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    return rows.join(F.broadcast(starts), "_part").select(*ordered.columns, (F.col("_start") + F.col("_within") + 1).alias(name))

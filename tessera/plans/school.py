@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
@@ -85,7 +85,7 @@ def students_reachable(spark: SparkSession, base_dir: str) -> DataFrame:
     graph, _ = school_graph(spark, base_dir)
     teachers = graph.vertices.where(F.col("occupations") == "Teacher").select("id")
     students = graph.vertices.where(F.col("occupations") == "Student").select("id")
-    dist = g.distances(g._simple_edges(graph), teachers)
+    dist = g.distances(g.counted_edges(graph), teachers)
     return (
         dist.where(F.col("hops") >= 1)
         .join(students, "id", "left_semi")
@@ -101,16 +101,7 @@ def two_hop_walks(spark: SparkSession, base_dir: str) -> DataFrame:
 def most_connected_two_hop(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
     """The ``n`` people with the most distinct friends-of-friends, ties to the smaller id."""
     graph, _ = school_graph(spark, base_dir)
-    reach = graph.vertices.select("id").join(g.two_hop_reach(graph), "id", "left").select(
-        "id", F.coalesce("n_two_hop", F.lit(0)).cast("bigint").alias("n_two_hop")
-    )
-    order = [F.col("n_two_hop").desc(), F.col("id").asc()]
-    top = reach.orderBy(*order).limit(n)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        F.col("id").alias("person_id"),
-        "n_two_hop",
-    )
+    return g.most_two_hop(graph, n).select("rank", F.col("id").alias("person_id"), "n_two_hop")
 
 
 def strong_components(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,6 +128,33 @@ def largest_component(spark: SparkSession, base_dir: str) -> DataFrame:
     return _people_columns(graph.vertices.join(g.largest_component(components), "id"))
 
 
+def component_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strong components with their sizes, largest first, in that order."""
+    graph, _ = school_graph(spark, base_dir)
+    return g.ranked_components(g.strong_components(graph))
+
+
+def triangle_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbours and triangles of every person, and how close their surroundings are to a full circle of friends."""
+    graph, _ = school_graph(spark, base_dir)
+    return g.triangle_counts(graph).withColumnRenamed("id", "person_id")
+
+
+def friend_suggestions(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """Up to ``n`` new friends for every person, by the number of friends they share."""
+    graph, _ = school_graph(spark, base_dir)
+    friendships = graph.edges.where(F.lower("relationship") == "befriends")
+    return g.shared_friends(friendships, n).select(
+        F.col("id").alias("person_id"), "rank", F.col("suggested").alias("suggested_id"), "n_common"
+    )
+
+
+def influence_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of every person over all relations."""
+    graph, _ = school_graph(spark, base_dir)
+    return g.influence(graph).withColumnRenamed("id", "person_id")
+
+
 @dataclass
 class SchoolGraphReport:
     oldest: DataFrame
@@ -208,3 +226,18 @@ n AS (SELECT v.person_id, count(r.c) AS n_two_hop FROM (SELECT DISTINCT person_i
       LEFT JOIN r ON r.a = v.person_id GROUP BY v.person_id)
 SELECT CAST(row_number() OVER (ORDER BY n_two_hop DESC, person_id) AS INTEGER) AS rank, person_id, n_two_hop
 FROM n ORDER BY rank LIMIT 2"""
+_NEIGHBOURS = "SELECT src AS a, dst AS b FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst"
+TRIANGLE_COUNTS_SQL = f"""
+WITH e AS {_EDGES}, p AS ({_NEIGHBOURS}),
+d AS (SELECT a, count(*) AS n FROM p GROUP BY a),
+t AS (SELECT x.a, count(*) / 2 AS n FROM p x JOIN p y ON x.b = y.a JOIN p z ON y.b = z.a AND z.b = x.a GROUP BY x.a)
+SELECT v.person_id, coalesce(d.n, 0) AS neighbours, CAST(coalesce(t.n, 0) AS BIGINT) AS triangles,
+       CASE WHEN d.n > 1 THEN coalesce(t.n, 0) / (d.n * (d.n - 1) / 2) END AS closure
+FROM {_VERTICES} v LEFT JOIN d ON d.a = v.person_id LEFT JOIN t ON t.a = v.person_id"""
+FRIEND_SUGGESTIONS_SQL = f"""
+WITH e AS (SELECT * FROM {_EDGES} WHERE lower(relationship) = 'befriends'), p AS ({_NEIGHBOURS}),
+c AS (SELECT x.a, y.b, count(*) AS n_common FROM p x JOIN p y ON x.b = y.a
+      WHERE x.a <> y.b AND (x.a, y.b) NOT IN (SELECT (a, b) FROM p) GROUP BY x.a, y.b)
+SELECT a AS person_id, CAST(row_number() OVER (PARTITION BY a ORDER BY n_common DESC, b) AS INTEGER) AS rank,
+       b AS suggested_id, n_common
+FROM c QUALIFY rank <= 5"""

@@ -17,6 +17,8 @@ SQL_CASES = [
     (school.oldest_person, school.OLDEST_SQL),
     (school.two_hop_walks, school.TWO_HOP_WALKS_SQL),
     (school.most_connected_two_hop, school.MOST_CONNECTED_TWO_HOP_SQL),
+    (school.triangle_counts, school.TRIANGLE_COUNTS_SQL),
+    (school.friend_suggestions, school.FRIEND_SUGGESTIONS_SQL),
 ]
 
 
@@ -158,3 +160,24 @@ def test_teacher_student_paths_match_brute_force(spark, base_dir):
     want = _all_shortest(occ, edges, lambda v: occ[v] == "Teacher", lambda v: occ[v] == "Student")
     got = {tuple(r["vertices"]): r["edge_paths"] for r in school.teacher_student_paths(spark, base_dir).collect()}
     assert got == want
+
+
+def test_components_are_ranked_in_order(spark, base_dir):
+    occ, edges = _graph(base_dir)
+    sizes = collections.Counter(_tarjan(list(occ), edges).values())
+    want = sorted(sizes.items(), key=lambda c: (-c[1], c[0]))
+    got = [(r["position"], r["component"], r["size"]) for r in school.component_ranking(spark, base_dir).collect()]
+    assert got == [(at, component, size) for at, (component, size) in enumerate(want, 1)]
+
+
+def test_influence_matches_power_iteration(spark, base_dir):
+    occ, edges = _graph(base_dir)
+    out, score = collections.Counter(s for s, _ in edges), dict.fromkeys(occ, 1 / len(occ))
+    for _ in range(150):
+        idle = sum(x for v, x in score.items() if not out[v])
+        new = dict.fromkeys(occ, (0.15 + 0.85 * idle) / len(occ))
+        for s, d in edges:
+            new[d] += 0.85 * score[s] / out[s]
+        score = new
+    got = {r["person_id"]: r["score"] for r in school.influence_ranking(spark, base_dir).collect()}
+    assert got == pytest.approx(score, rel=0.01) and sum(got.values()) == pytest.approx(1)
