@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import profiling, relational
+from tessera.session import scratch_dir
 from tessera.sources.tables import RETAIL_COLUMNS, RETAIL_LINES, read_table
 
 # The retail selection: stock codes starting with this prefix that either
@@ -154,30 +155,29 @@ def tag_line_validation(df: DataFrame) -> DataFrame:
 
 
 def line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All retail lines tagged clean (NULL reason) or with their quarantine reason."""
-    return tag_line_validation(retail_lines(spark, base_dir))
+    """Write clean and quarantined lines to tables of their own and return both, with the reason."""
+    tagged, folder = tag_line_validation(retail_lines(spark, base_dir)), f"{scratch_dir(spark, 'validation')}/lines"
+    write_validated(tagged, folder)
+    clean, quarantine = read_validated(tagged, folder)
+    return clean.unionByName(quarantine)
 
 
 def validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines per quarantine reason, clean lines under a NULL reason."""
-    return line_validation(spark, base_dir).groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
+    return tag_line_validation(retail_lines(spark, base_dir)).groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-def write_line_validation(tagged: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean lines and quarantined lines (with reason) as two Parquet tables.
+def write_validated(tagged: DataFrame, folder: str) -> None:
+    """Write tagged lines to two Parquet tables in one pass: ``table=clean`` and ``table=quarantine`` in a new ``folder``."""
+    table = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    tagged.withColumn("table", table).write.partitionBy("table").parquet(folder)
 
-    The tagged lines are written once, partitioned by reason, to the
-    quarantine path's staging, then split, so the input is scanned once.
-    Returns the count per reason (NULL for clean), read from what was written.
-    """
-    spark = tagged.sparkSession
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    clean = spark.read.parquet(clean_path).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(None).cast("string").alias("reason"), "n"
-    )
-    bad = spark.read.parquet(quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-    return clean.unionByName(bad)
+
+def read_validated(tagged: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The clean and the quarantined lines that ``write_validated`` wrote; either may be empty."""
+    # The schema is given, since a table without rows has no files.
+    written = tagged.sparkSession.read.schema(tagged.schema.add("table", "string")).parquet(folder)
+    return tuple(written.where(F.col("table") == t).select(*tagged.columns) for t in ("clean", "quarantine"))
 
 
 def distinct_customers_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
