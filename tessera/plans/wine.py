@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import missing_flags
 from tessera.operators import classification, clustering, contingency, features, profiling, relational
-from tessera.plans.wine_profile import wine_samples
+from tessera.plans.wine_profile import grade_report, unclusterable_rows, wine_samples
 from tessera.sources.tables import WINE_CLUSTER_FEATURES, WINE_COLUMNS, WINE_MEASURES
 
 SEED = 42
@@ -186,6 +186,7 @@ class ProfileClusteringReport:
     quality_means: DataFrame
     clusters: DataFrame
     spread: DataFrame
+    left_out: int
 
 
 def profile_clustering_report(df: DataFrame, ks=CLUSTER_COUNTS) -> ProfileClusteringReport:
@@ -193,7 +194,8 @@ def profile_clustering_report(df: DataFrame, ks=CLUSTER_COUNTS) -> ProfileCluste
 
     ``spread`` has one row per k, cluster present and grade present: ``n``
     (0 when absent), ``share`` of the grade's kept rows for that k and the
-    truncated ``percent`` label.
+    truncated ``percent`` label. ``left_out`` counts the rows that lack a
+    clustering measure.
     """
     spark = df.sparkSession
     kept = clusterable(df).persist()
@@ -220,6 +222,7 @@ def profile_clustering_report(df: DataFrame, ks=CLUSTER_COUNTS) -> ProfileCluste
         quality_means=relational.group_means(df, "quality"),
         clusters=spark.createDataFrame(cluster_rows, "k int, cluster int, size bigint, centroid array<double>"),
         spread=spread,
+        left_out=unclusterable_rows(df).count(),
     )
     return report
 
@@ -249,3 +252,27 @@ def describe_sweep_report(df: DataFrame, ks=CLUSTER_COUNTS) -> DescribeSweepRepo
         grades=relational.distinct_values(df, "quality"),
         clusters=clusters,
     )
+
+
+@dataclass
+class OrderedReports:
+    """The wine reports in reading order: by grade, or by cluster and then grade."""
+
+    grades: DataFrame
+    cluster_sizes: DataFrame
+    cluster_grades: DataFrame
+
+
+def ordered_reports(df: DataFrame, k: int = 6) -> OrderedReports:
+    """Counts and means by grade, cluster sizes, and counts and percentages of grades by cluster."""
+    assigned, _ = kmeans_run(df, k)
+    return OrderedReports(
+        grades=grade_report(df),
+        cluster_sizes=assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).orderBy("cluster"),
+        cluster_grades=cluster_quality_table(assigned).orderBy("cluster", F.col("quality").asc_nulls_first()),
+    )
+
+
+def ordered_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The grade report of ``ordered_reports``."""
+    return ordered_reports(wine_samples(spark, base_dir)).grades

@@ -7,7 +7,8 @@ NULL and NaN both count as missing, and a NULL grade is a grade of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tessera.functions.columns import missing_flags
 from tessera.operators import profiling, relational
@@ -67,6 +68,45 @@ def missing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.missing_counts(wine_samples(spark, base_dir), WINE_COLUMNS)
 
 
+def grade_report(df: DataFrame) -> DataFrame:
+    """Count and means of every grade in ascending order, the missing grade first, with its ``position``."""
+    counted = df.groupBy("quality").agg(F.count(F.lit(1)).alias("n"), *(F.avg(c).alias(c) for c in WINE_MEASURES))
+    # One row per grade goes through the window.
+    order = F.col("quality").asc_nulls_first()
+    return counted.select(F.row_number().over(Window.orderBy(order)).alias("position"), "quality", "n", *WINE_MEASURES).orderBy("position")
+
+
+def fill_missing(df: DataFrame) -> DataFrame:
+    """Every row with its missing measures replaced by the median of its grade, and how many were.
+
+    The median is the lower middle value, so it occurs in the data. Equal values
+    are counted before they are ordered. The missing grade is a grade of its own,
+    and a measure without any value in a grade stays NULL.
+    """
+    cells = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in WINE_MEASURES))
+    counts = df.select("quality", F.inline(cells)).where("value IS NOT NULL AND NOT isnan(value)").groupBy("quality", "measure", "value").count()
+    values = Window.partitionBy("quality", "measure")
+    running = F.sum("count").over(values.orderBy("value"))
+    medians = (
+        counts.select("quality", "measure", "value", running.alias("reached"), F.sum("count").over(values).alias("n"))
+        .where("2 * reached >= n")
+        .groupBy("quality", "measure")
+        .agg(F.min("value").alias("median"))
+        .groupBy(F.col("quality").alias("grade"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("measure", "median"))).alias("medians"))
+    )
+    missing = {c: F.col(c).isNull() | F.isnan(c) for c in WINE_MEASURES}
+    return df.join(medians, F.col("quality").eqNullSafe(F.col("grade")), "left").select(
+        *(F.when(missing[c], F.col("medians")[c]).otherwise(F.col(c)).alias(c) for c in WINE_MEASURES),
+        "quality",
+        sum(m.cast("int") for m in missing.values()).alias("n_filled"),
+    )
+
+
+def filled_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fill_missing(wine_samples(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL over the same tables.
 
@@ -112,3 +152,15 @@ q AS (SELECT column_name,
 d AS ({DESCRIBE_SQL})
 SELECT d.column_name, d.count, d.mean, d.stddev, d.min, q.p25, q.p50, q.p75, d.max
 FROM d LEFT JOIN q USING (column_name)"""
+GRADE_REPORT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY quality NULLS FIRST) AS INTEGER) AS position, quality, count(*) AS n,
+       {', '.join(f'avg({c}) AS {c}' for c in WINE_MEASURES)}
+FROM wine_samples GROUP BY quality"""
+_MEDIANS = ", ".join(
+    f"quantile_disc({c}, 0.5) FILTER (WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) <> 'nan') AS {c}" for c in WINE_MEASURES
+)
+FILL_MISSING_SQL = f"""
+WITH m AS (SELECT quality, {_MEDIANS} FROM wine_samples GROUP BY quality)
+SELECT {', '.join(f"CASE WHEN w.{c} IS NULL OR CAST(w.{c} AS VARCHAR) = 'nan' THEN m.{c} ELSE w.{c} END AS {c}" for c in WINE_MEASURES)},
+       w.quality, {' + '.join(f"CAST(w.{c} IS NULL OR CAST(w.{c} AS VARCHAR) = 'nan' AS INTEGER)" for c in WINE_MEASURES)} AS n_filled
+FROM wine_samples w JOIN m ON w.quality IS NOT DISTINCT FROM m.quality"""

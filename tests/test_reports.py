@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tessera.operators.profiling import pair_correlations
-from tessera.plans import retail, svm
+from tessera.plans import retail, svm, wine, wine_profile
+from tessera.sources.day_files import column_types, read_untyped, with_types
 from tests.oracle import assert_same, sql_rows
 
 nan = float("nan")
@@ -30,3 +31,26 @@ def test_parse_counts(spark, sf_small):
     lines = "SELECT count(*), count(*) FILTER (trim(line) = '' OR trim(line) LIKE '#%') FROM svm_lines"
     ((total, skipped),) = sql_rows(sf_small, lines)
     assert counts.skipped == skipped and counts.valid + counts.skipped + counts.quarantined == total
+
+
+def test_wine_reports_come_in_order(spark, sf_small):
+    reports = wine.ordered_reports(wine_profile.wine_samples(spark, sf_small))
+    assert [r.position for r in reports.grades.collect()] == list(range(1, reports.grades.count() + 1))
+    sizes = [tuple(r) for r in reports.cluster_sizes.collect()]
+    assert sizes == sorted(sizes)
+    cells = [(r.cluster, r.quality or 0, r.n) for r in reports.cluster_grades.collect()]
+    assert cells == sorted(cells)
+    assert [(c, sum(n for own, _, n in cells if own == c)) for c, _ in sizes] == sizes
+
+
+def test_column_types(spark, tmp_path):
+    rows = ["a,b,c,d,e,f,g", "1,+007,1.5,2031-01-01,2031-01-01,x,", "-2,9999999999,NaN,2031-02-28,2031-01-01T10:00:00,1,", "3,,1e3,,,,"]
+    (tmp_path / "2031-01-01.csv").write_text("\n".join(rows))
+    text = read_untyped(spark, str(tmp_path))
+    types = column_types(text)
+    assert [r.data_type for r in types.collect()] == ["int", "bigint", "double", "date", "timestamp", "string", "string"]
+    assert [r.n_values for r in types.collect()] == [3, 2, 3, 2, 2, 2, 0]
+    assert [r.b for r in with_types(text, types).collect()] == [7, 9999999999, None]
+    (tmp_path / "2031-01-02.csv").write_text("a,c,b,d,e,f,g\n1,2,3,,,,")
+    with pytest.raises(Exception, match="(?i)header"):
+        column_types(read_untyped(spark, str(tmp_path))).collect()

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tessera.plans import people, retail, wine_profile
+from tessera.plans import people, retail, wine, wine_profile
 from tests.oracle import assert_same
 
 CASES = [
@@ -34,6 +34,8 @@ CASES = [
     (wine_profile.summary_exact, wine_profile.SUMMARY_EXACT_SQL),
     (wine_profile.column_ranges, wine_profile.COLUMN_RANGES_SQL),
     (wine_profile.missing_counts, wine_profile.MISSING_COUNTS_SQL),
+    (wine_profile.filled_samples, wine_profile.FILL_MISSING_SQL),
+    (wine.ordered_grades, wine_profile.GRADE_REPORT_SQL),
     (people.students, people.STUDENTS_SQL),
     (people.occupation_age_counts, people.OCCUPATION_AGE_COUNTS_SQL),
     (people.occupation_age_percent, people.OCCUPATION_AGE_PERCENT_SQL),
