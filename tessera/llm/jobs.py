@@ -113,8 +113,7 @@ def document_target_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-entropy of every document under a model of the good documents and one of all."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     good = read_table(spark, base_dir, "labels").filter(F.col("quality") == 1).select("doc_id")
-    # The labels grow with the documents, so they are not broadcast at any size.
-    return language_model.score(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"))
+    return language_model.score(docs, good)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

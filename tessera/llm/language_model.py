@@ -1,152 +1,186 @@
 """Score documents by how much better a target language model predicts them than a background model.
 
-Both models are interpolated bigram models over the same hashed vocabulary.
-The score is the difference of the two cross-entropies per word: negative for
-documents that resemble the target.
+Both models are interpolated bigram models with the same vocabulary, which is
+every word that occurs. The score is the difference of the two cross-entropies
+per word: negative for documents that resemble the target.
+
+Documents are dealt into blocks. Each block counts its distinct words and pairs
+once, the counts of all blocks are added up by key, and every block gets back the
+totals of its own keys. So no table of all words is ever in one place.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words and word pairs are numbered by hash; what shares a number shares its counts.
-WORD_BITS = 18
-PAIR_BITS = 20
-WORDS = 1 << WORD_BITS
-CELLS = WORDS + (1 << PAIR_BITS)
+from tessera.llm.common import in_parts
+
 # Weight of the pair estimate against the word estimate.
 PAIR_WEIGHT = 0.7
-# Bytes of text that are hashed at a time.
-CHUNK = 1 << 20
-
-# Per byte: lower case for A to Z, and whether it is white space.
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
-IS_SPACE = np.zeros(256, bool)
-IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-# Odd multipliers of the hash: for the bytes by place in the word, for words, for pairs.
-PLACE = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
+# Bytes of text in a block, on average.
+BLOCK = 1 << 22
+# Keys are added up in this many shards for every SHARDED bytes of text.
+SHARDS = 1024
+SHARDED = 1 << 35
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _chunks(texts: list[str | None]) -> Iterator[list[bytes]]:
-    part, size = [], 0
-    for text in texts:
-        data = (text or "").encode()
-        part.append(data)
-        size += len(data)
-        if size >= CHUNK:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
+class Words(NamedTuple):
+    """The words of some texts in order, and the keys under which they are counted.
 
-def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of all texts in order: the text each belongs to, its number, and the number of its pair.
-
-    A pair is a word with the one before it in the same text; the first word of
-    a text is paired with the text's beginning.
+    The first key is empty and stands for all words, and for the beginning of a
+    text. Then come the distinct words, and then the distinct pairs of a word with
+    the one before it, with a space between them.
     """
-    data = LOWER[np.frombuffer(b" ".join(texts) + b" ", np.uint8)]
-    space = IS_SPACE[data]
-    starts = np.flatnonzero(np.diff(space, prepend=True))[::2]
-    if not len(starts):
-        return (np.zeros(0, np.int64),) * 3
-    # Place of each byte in its word; white space before the first word counts as a word at 0.
-    begins = np.append(0, starts)
-    place = np.arange(len(data)) - np.repeat(begins, np.diff(begins, append=len(data)))
-    values = np.where(space, np.uint64(0), data + np.uint64(1)) * PLACE[place & 63] * (place // 64 + 1).astype(np.uint64)
-    word = np.add.reduceat(values, starts) * MIX
-    word ^= word >> np.uint64(32)
-    word *= MIX
-    text_ends = np.cumsum([len(t) + 1 for t in texts])
-    owner = np.searchsorted(text_ends, starts, side="right")
-    before = np.concatenate([np.zeros(1, np.uint64), word[:-1]])
+
+    owner: np.ndarray
+    before: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+    keys: pa.Array
+    hashes: np.ndarray
+
+
+def _split(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """All words in lower case, and the text each belongs to."""
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, owner = parts.flatten(), pc.list_parent_indices(parts)
+    real = pc.not_equal(words, "")
+    return owner.filter(real).to_numpy(), words.filter(real)
+
+
+def words_of(texts: pa.Array) -> Words:
+    """Number the words and pairs of ``texts`` by first occurrence."""
+    owner, words = _split(texts)
+    coded = words.dictionary_encode()
+    names = pa.concat_arrays([pa.array([""], words.type), coded.dictionary])
+    word = coded.indices.to_numpy().astype(np.int64) + 1
+    before = np.append(0, word[:-1])[: len(word)]
     before[np.flatnonzero(np.diff(owner, prepend=-1))] = 0
-    pair = (before * np.uint64(3) + word) * MIX
-    return owner, (word >> np.uint64(64 - WORD_BITS)).astype(np.int64), (pair >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+    pairs = pa.array(before * len(names) + word).dictionary_encode()
+    first, second = np.divmod(pairs.dictionary.to_numpy(), len(names))
+    keys = pc.binary_join_element_wise(names.take(pa.array(first)), names.take(pa.array(second)), " ")
+    # These only deal the keys out; keys with equal hashes stay apart.
+    hashes = pd.util.hash_array(names.to_numpy(zero_copy_only=False), categorize=False)
+    hashes = np.append(hashes, (hashes[first] * np.uint64(3) + hashes[second]) * MIX >> np.uint64(20))
+    pair = pairs.indices.to_numpy().astype(np.int64) + len(names)
+    return Words(owner, before, word, pair, pa.concat_arrays([names, keys]), hashes)
 
 
-def count_words(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Counts of all word and pair numbers over all texts.
+def _by_shard(words: Words, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts keys of the same shard side by side, and the shard of each key in that order."""
+    shard = (words.hashes % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    return order, shard[order]
+
+
+def _column(table: pa.Table, name: str) -> pa.Array:
+    return pa.concat_arrays(table[name].chunks) if table[name].num_chunks else pa.array([], table[name].type)
 
-    Each partition adds up its own counts; the sums over all partitions have a
-    fixed length and are all that reaches the Spark driver.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for part in _chunks(batch[0].to_pylist()):
-                _, word, pair = hashed_words(part)
-                counts += np.bincount(np.concatenate([word, pair + WORDS]), minlength=CELLS)
-        seen = np.flatnonzero(counts)
-        for at in range(0, len(seen), 1 << 16):
-            some = seen[at : at + (1 << 16)]
-            yield pa.record_batch([pa.array(some.astype(np.int32)), pa.array(counts[some])], ["cell", "n"])
+def _pack(counts: np.ndarray) -> bytes:
+    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
 
-    sums = docs.select(text).mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CELLS, np.int64)
-    counts[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-    return counts
 
+def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(zlib.decompress(p) for p in packed.to_pylist()), np.int64).reshape(-1, 2)
 
-def losses(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each word number, and occurrences of each pair number, smoothed for use in ``_loss``."""
-    words = counts[:WORDS] + 1.0
-    return words / words.sum(), counts[WORDS:].astype(float)
 
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Replace the counts that the blocks have for their keys by the totals over all blocks."""
+    lists = [zlib.decompress(k).decode().split("\n") for k in rows["keys"].to_pylist()]
+    ends = np.cumsum([len(keys) for keys in lists])
+    code = pa.concat_arrays([pa.array(keys, pa.string()) for keys in lists]).dictionary_encode().indices.to_numpy()
+    counts = _unpack(rows["counts"])
+    totals = np.stack([np.bincount(code, counts[:, model]) for model in (0, 1)], axis=1)[code]
+    packed = [_pack(part) for part in np.split(totals, ends[:-1])]
+    return pa.table({"block": rows["block"], "shard": rows["shard"], "totals": pa.array(packed, pa.binary())})
 
-def _loss(model: tuple[np.ndarray, np.ndarray], seen: np.ndarray, word: np.ndarray, pair: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Negative log-probability of each word after the one before it."""
-    unigram, pairs = model
-    # A pair number can be shared, so its count may exceed that of the word before.
-    given = np.minimum(pairs[pair], seen[before]) / np.maximum(seen[before], 1.0)
-    return -np.log(PAIR_WEIGHT * given + (1 - PAIR_WEIGHT) * unigram[word])
+
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_parts(batches, 2000):
+        yield pa.record_batch([_split(batch[0])[1].unique()], ["word"])
 
 
 def score(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cross-entropy of every text under a model of ``target`` and one of all ``docs``.
 
-    Returns the id, ``n_words``, ``target_loss``, ``background_loss`` (both in
-    nats per word) and ``difference``, the first minus the second; the lower, the
-    more the text resembles the target. Words are split at white space, without
-    regard to the case of A to Z.
+    ``target`` holds texts of its own or, without the column ``text``, the ids of
+    those ``docs`` that are the target. Returns the id, ``n_words``,
+    ``target_loss``, ``background_loss`` (both in nats per word) and
+    ``difference``, the first minus the second; the lower, the more the text
+    resembles the target. Words are split at white space, without regard to the
+    case of A to Z.
 
     Missing texts and texts without words have no loss: ``n_words`` is 0 and the
     other columns are null. With an empty target all words are equally likely.
-    Repeated rows count and are scored each. An empty table gives an empty
-    result, and other columns are not read.
+    Repeated rows of ``docs`` and of texts in ``target`` count and are scored each.
+    An empty table gives an empty result, and other columns are not read.
     """
-    # Two tables of CELLS numbers each, whatever the corpus.
-    shared = docs.sparkSession.sparkContext.broadcast([count_words(target, text), count_words(docs, text)])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [np.append(counts[:WORDS], counts[:WORDS].sum()).astype(float) for counts in shared.value]
-        models = [losses(counts) for counts in shared.value]
-        for batch in batches:
-            results = []
-            for part in _chunks(batch[1].to_pylist()):
-                owner, word, pair = hashed_words(part)
-                before = np.append(WORDS, word[:-1])[: len(word)]
-                before[np.flatnonzero(np.diff(owner, prepend=-1))] = WORDS
-                n = np.bincount(owner, minlength=len(part))
-                sums = [np.bincount(owner, _loss(m, s, word, pair, before), len(part)) for m, s in zip(models, seen)]
-                results.append(np.stack([n, *sums]))
-            n, target_sum, background_sum = np.hstack(results) if results else np.zeros((3, 0))
-            empty = n == 0
-            per_word = [pa.array(s / np.maximum(n, 1), mask=empty) for s in (target_sum, background_sum, target_sum - background_sum)]
-            yield pa.record_batch([batch[0], pa.array(n.astype(np.int64)), *per_word], [doc_id, *columns])
-
+    id_type = docs.schema[doc_id].dataType
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.lit(True).alias("scored"))
+    chosen = target.select(F.col(doc_id).cast(id_type).alias("id"))
+    if text in target.columns:
+        texts = texts.union(target.select(F.col(doc_id).cast(id_type), F.col(text), F.lit(False)))
+        chosen = chosen.filter(F.lit(False))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    vocabulary = texts.select("text").mapInArrow(_distinct_words, "word string").distinct().count()
+    blocks, shards = 1 + size // BLOCK, SHARDS * (1 + size // SHARDED)
+
+    def count(rows: pa.Table, chosen: pa.Table) -> pa.Table:
+        block, rows = (rows if len(rows) else chosen)["block"][0], rows.sort_by("text")
+        words = words_of(_column(rows, "text"))
+        scored = _column(rows, "scored").to_numpy(zero_copy_only=False)
+        wanted = pc.is_in(_column(rows, "id"), value_set=_column(chosen, "id"), skip_nulls=True).to_numpy(zero_copy_only=False)
+        # Every word counts as itself, as part of a pair and among all words.
+        key, owner = np.concatenate([words.word, words.pair, 0 * words.word]), np.tile(words.owner, 3)
+        counts = np.stack([np.bincount(key, of[owner], len(words.keys)) for of in (wanted | ~scored, scored)], axis=1)
+        order, shard = _by_shard(words, shards)
+        starts = np.flatnonzero(np.diff(shard, prepend=-1))
+        keys, ends = words.keys.take(pa.array(order)), np.append(starts[1:], len(order))
+        lists = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), keys), "\n")
+        packed = [_pack(counts[order[a:b]]) for a, b in zip(starts, ends)]
+        return pa.table(
+            {
+                "block": pa.array([block.as_py()] * len(starts), pa.int64()),
+                "shard": pa.array(shard[starts]),
+                "keys": pa.array([zlib.compress(k.encode(), 1) for k in lists.to_pylist()], pa.binary()),
+                "counts": pa.array(packed, pa.binary()),
+            }
+        )
+
+    def losses(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        # Equal texts may change places, but the keys come in the same order as when they were counted.
+        rows = rows.sort_by("text")
+        words = words_of(_column(rows, "text"))
+        seen = np.zeros((len(words.keys), 2))
+        seen[_by_shard(words, shards)[0]] = _unpack(totals.sort_by("shard")["totals"])
+        n = np.bincount(words.owner, minlength=len(rows))
+        sums = []
+        for total in seen.T:
+            given = total[words.pair] / np.maximum(total[words.before], 1)
+            alone = (total[words.word] + 1) / (total[0] + vocabulary)
+            sums.append(np.bincount(words.owner, -np.log(PAIR_WEIGHT * given + (1 - PAIR_WEIGHT) * alone), len(rows)))
+        per_word = [pa.array(s / np.maximum(n, 1), mask=n == 0) for s in (*sums, sums[0] - sums[1])]
+        result = pa.table([rows["id"], pa.array(n.astype(np.int64)), *per_word], [doc_id, *columns])
+        return result.filter(rows["scored"])
+
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
+    texts, chosen = texts.select(block, "id", "text", "scored"), chosen.select(block, "id")
+    counted = texts.groupBy("block").cogroup(chosen.groupBy("block"))
+    counted = counted.applyInArrow(count, "block long, shard long, keys binary, counts binary")
+    totals = counted.groupBy("shard").applyInArrow(_add_up, "block long, shard long, totals binary")
     columns = ["n_words", "target_loss", "background_loss", "difference"]
-    rows = docs.select(F.col(doc_id), F.col(text).alias("text to score"))
-    schema = rows.select(doc_id).schema.add("n_words", "long")
+    schema = docs.select(doc_id).schema.add("n_words", "long")
     for name in columns[1:]:
         schema = schema.add(name, "double")
-    return rows.mapInArrow(run, schema)
+    return texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(losses, schema)

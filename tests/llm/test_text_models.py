@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -75,14 +76,17 @@ def plain_numbers(text):
     return list(zip(["", *words], words))
 
 
-def test_hashed_words():
-    """Equal words and pairs get equal numbers, wherever they stand."""
-    texts = [" The cat\tsat ", "", "the CAT", "a" * 70 + " " + "a" * 134, "  ", "sat the cat"]
-    owner, word, pair = language_model.hashed_words([t.encode() for t in texts])
+def test_words_and_pairs():
+    """Equal words and pairs get equal numbers, wherever they stand, and different ones never do."""
+    texts = [" The cat\tsat ", "", "the CAT", "a" * 70 + " " + "a" * 134, "  ", "sat the cat", None]
+    words = language_model.words_of(pa.array(texts))
     plain = [(i, p) for i, t in enumerate(texts) for p in plain_numbers(t)]
-    assert owner.tolist() == [i for i, _ in plain]
-    for numbers, keys in ((word, [p[1] for _, p in plain]), (pair, [p for _, p in plain])):
-        assert len(set(zip(numbers.tolist(), keys))) == len(set(keys)) == len(set(numbers.tolist()))
+    assert words.owner.tolist() == [i for i, _ in plain]
+    keys = words.keys.to_pylist()
+    assert [keys[i] for i in words.word] == [b for _, (_, b) in plain]
+    assert [keys[i] for i in words.before] == ["" if i == 0 or plain[i - 1][0] != n else plain[i - 1][1][1] for i, (n, _) in enumerate(plain)]
+    assert [keys[i] for i in words.pair] == [f"{a} {b}" for _, (a, b) in plain]
+    assert len(set(keys)) == len(keys)
 
 
 def test_cross_entropy_difference(spark):
@@ -102,10 +106,25 @@ def test_cross_entropy_difference(spark):
     loss = 0.0
     for a, b in plain_numbers(texts[0]):
         given = pairs[a, b] / (words[a] if a else total)
-        loss -= np.log(0.7 * given + 0.3 * (words[b] + 1) / (total + language_model.WORDS))
+        loss -= np.log(0.7 * given + 0.3 * (words[b] + 1) / (total + len(words)))
     assert found[0].background_loss == pytest.approx(loss / 30)
 
 
+def test_counts_of_many_words_stay_apart(spark, monkeypatch):
+    """With more distinct pairs than any small table holds, every word still has its own counts, in any number of blocks."""
+    monkeypatch.setattr(language_model, "BLOCK", 1 << 20)
+    n = 400_000
+    texts = [" ".join(f"w{i}" for i in range(at, at + 1000)) for at in range(0, n, 1000)]
+    rows = docs(spark, texts)
+    found = language_model.score(rows, rows.filter("doc_id < 10").select("doc_id")).collect()
+    assert len(found) == len(texts)
+    # Each word occurs once, always after the same one, but the first of a text follows any of n words.
+    loss = lambda total: -(999 * np.log(0.7 + 0.3 * 2 / (total + n)) + np.log(0.7 / total + 0.3 * 2 / (total + n))) / 1000
+    for row in found:
+        assert row.background_loss == pytest.approx(loss(n))
+        assert row.target_loss == pytest.approx(loss(10_000) if row.doc_id < 10 else -np.log(0.3 / (10_000 + n)))
+
+
 def test_language_model_without_texts(spark):
     assert language_model.score(docs(spark, []), docs(spark, [])).count() == 0
     assert language_model.score(docs(spark, ["a b"]), docs(spark, [])).first().n_words == 2
