@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Encode the texts; returns a row per document with its tokens and digests of the round trip."""
-    return jobs.token_digests(docs, jobs.token_ranks())
+    return jobs.tokens_with_digests(docs, jobs.token_ranks())
 
 
 STAGES = [

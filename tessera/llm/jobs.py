@@ -131,14 +131,15 @@ def token_ranks(folder: str | None = None) -> dict[bytes, int]:
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document and decode it again: number of tokens, and digests of the ids and of the bytes."""
-    return token_digests(read_table(spark, base_dir, "documents"), token_ranks())
+    return tokens_with_digests(read_table(spark, base_dir, "documents"), token_ranks()).drop("tokens")
 
 
-def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Encode the texts of ``docs`` and decode them again, and digest both."""
+def tokens_with_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Encode the texts of ``docs`` and decode them again: ``tokens``, their number, and digests of both."""
     coded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
     return coded.select(
         "doc_id",
+        "tokens",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

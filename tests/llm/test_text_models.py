@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import byte_pairs, jobs, language_model, quality
 
 WORDS = ["river", "stone", "walks", "under", "light", "the", "a", "of", "and", "quiet"]
@@ -158,6 +159,17 @@ def test_tokens_equal_the_library_and_decode(spark, ranks):
     assert byte_pairs.encode(docs(spark, []), ranks).count() == 0
 
 
+def test_last_stage_keeps_the_tokens(spark, monkeypatch):
+    """The corpus ends as token ids, from which the texts can be read again."""
+    single = {bytes([i]): i for i in range(256)}
+    monkeypatch.setattr(jobs, "token_ranks", lambda: single)
+    rows = corpus_pipeline.encode_tokens(spark, docs(spark, TOKEN_TEXTS), "").collect()
+    assert len(rows) == len(TOKEN_TEXTS)
+    for row in rows:
+        ids = np.frombuffer(row.tokens, "<u4").tolist()
+        assert bytes(ids) == (TOKEN_TEXTS[row.doc_id] or "").encode() and row.n_tokens == len(ids)
+
+
 def test_words_merge_alike_together_and_alone(ranks):
     rng = random.Random(8)
     words = ["".join(rng.choice("aethinoé ") for _ in range(rng.randint(2, 60))).encode() for _ in range(500)]
