@@ -1,7 +1,7 @@
 """Find personal data, and the words that would still give it away.
 
 Addresses and numbers are found by their form. A word that keeps turning up
-beside the same address or number reveals it even when that is removed. How much
+in the same texts as an address or number reveals it even when that is removed. How much
 it reveals is estimated from the corpus: the mutual information of the word and
 the protected entity, as a share of all the information the entity holds.
 """
@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -32,13 +33,17 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]+")
 NOT_DIGIT = re.compile(r"[^0-9]")
 
-# Characters on each side of an entity in which words count as being beside it.
-BESIDE = 80
 # Words a task counts before it hands the counts on.
 COUNTED_WORDS = 200_000
 
+# Words a task hands on at a time.
+SENT_WORDS = 100_000
+# Bits of the filters that keep most rows out of a join; what passes by chance is dropped by the join.
+FILTER_BITS = 22
+MASK = (1 << FILTER_BITS) - 1
+SEED = 42  # of Spark's xxhash64
+
 SPAN = "struct<start: int, end: int, kind: string>"
-NEIGHBOUR = "struct<entity: long, term: string, start: int, end: int, context: long>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -84,41 +89,91 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, KINDS[kind]) for start, kind, end in sorted(spans)]
 
 
-def _beside(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
-    """The whole words beside each entity that are not part of one."""
+def _without(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """The text with its entities blanked out, at the same length."""
     parts, at = [], 0
     for start, end, _ in spans:
         if end > at:
             parts += [text[at:start], "\0" * (end - max(start, at))]
             at = end
-    others = "".join([*parts, text[at:]])
-    found = []
+    return "".join([*parts, text[at:]])
+
+
+def _entity_keys(text: str, spans: list[tuple[int, int, str]]) -> list[int]:
+    """A number for each different entity, however it is written."""
+    keys = set()
     for start, end, kind in spans:
         value = text[start:end].lower() if kind in ("email", "ip") else NOT_DIGIT.sub("", text[start:end])
-        entity = xxhash.xxh64_intdigest(f"{kind}:{value}") - (1 << 63)
-        low, high = max(0, start - BESIDE), min(len(text), end + BESIDE)
-        words = [
-            m
-            for m in WORD.finditer(others, low, high)
-            if (m.start() > low or not low) and (m.end() < high or high == len(text))
-        ]
-        # Copies of a text repeat this, while new mentions of the entity do not.
-        context = xxhash.xxh64_intdigest(" ".join(m[0] for m in words)) - (1 << 63)
-        found += [{"entity": entity, "term": m[0].lower(), "start": m.start(), "end": m.end(), "context": context} for m in words]
-    return found
+        keys.add(xxhash.xxh64_intdigest(f"{kind}:{value}") - (1 << 63))
+    return sorted(keys)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
-    neighbour = pa.list_(
-        pa.struct([("entity", pa.int64()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("context", pa.int64())])
-    )
     for batch in batches:
         texts = [t.as_py() or "" for t in batch["text"]]
         spans = [find_entities(t) for t in texts]
-        beside = [_beside(t, s) if s else [] for t, s in zip(texts, spans)]
+        keys = pa.array([_entity_keys(t, s) for t, s in zip(texts, spans)], pa.list_(pa.int64()))
         rows = [[{"start": a, "end": b, "kind": k} for a, b, k in s] for s in spans]
-        yield pa.record_batch([batch["doc_id"], pa.array(rows, span), pa.array(beside, neighbour)], ["doc_id", "spans", "beside"])
+        yield pa.record_batch([batch["doc_id"], pa.array(rows, span), keys], ["doc_id", "spans", "entities"])
+
+
+def _filter_of(keys: DataFrame) -> np.ndarray:
+    """Which remainders occur among the numbers in the only column of ``keys``; of fixed size."""
+    found = keys.select(F.pmod(F.col(keys.columns[0]), F.lit(MASK + 1)).alias("bit")).distinct().toArrow()
+    bits = np.zeros(MASK + 1, bool)
+    bits[found["bit"].to_numpy()] = True
+    return bits
+
+
+def _companions(rows: DataFrame, entities: np.ndarray) -> DataFrame:
+    """Every different word of a text with each entity in it that passes the filter.
+
+    ``context`` is equal for copies of a text, while new mentions of the entity differ.
+    """
+    shared, names = rows.sparkSession.sparkContext.broadcast(entities), ["entity", "context", "term"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, out = shared.value, ([], [], [])
+        for batch in batches:
+            for text in (t.as_py() or "" for t in batch["text"]):
+                spans = find_entities(text)
+                keys = [k for k in _entity_keys(text, spans) if bits[k & MASK]]
+                words = [w.lower() for w in WORD.findall(_without(text, spans))] if keys else []
+                context, terms = xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63), set(words)
+                for key in keys:
+                    for column, values in zip(out, ([key] * len(terms), [context] * len(terms), terms)):
+                        column.extend(values)
+                    if len(out[0]) >= SENT_WORDS:
+                        yield pa.record_batch([pa.array(c) for c in out], names)
+                        out = ([], [], [])
+        if out[0]:
+            yield pa.record_batch([pa.array(c) for c in out], names)
+
+    return rows.select("text").mapInArrow(run, "entity long, context long, term string")
+
+
+def _mentions(rows: DataFrame, terms: np.ndarray) -> DataFrame:
+    """Every place in every text where a word stands that passes the filter."""
+    shared = rows.sparkSession.sparkContext.broadcast(terms)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        for batch in batches:
+            at, out = [], ([], [], [])
+            for i, text in enumerate(t.as_py() or "" for t in batch["text"]):
+                words = set(WORD.findall(text)) if bits.any() else ()
+                hits = {w for w in words if bits[xxhash.xxh64_intdigest(w.lower(), SEED) & MASK]}
+                for m in WORD.finditer(_without(text, find_entities(text))) if hits else ():
+                    if m[0] in hits:
+                        at.append(i)
+                        for column, value in zip(out, (m[0].lower(), m.start(), m.end())):
+                            column.append(value)
+            columns = [pa.array(c, t) for c, t in zip(out, (pa.string(), pa.int32(), pa.int32()))]
+            yield pa.record_batch([batch["doc_id"].take(pa.array(at, pa.int64())), *columns], ["doc_id", "term", "start", "end"])
+
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"doc_id {id_type}, term string, start int, end int")
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +181,7 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     counts: Counter[str] = Counter()
     for batch in batches:
         for text in batch["text"]:
-            counts.update(set(WORD.findall((text.as_py() or "").lower())))
+            counts.update({w.lower() for w in set(WORD.findall(text.as_py() or ""))})
             if len(counts) >= COUNTED_WORDS:
                 yield pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["term", "n"])
                 counts.clear()
@@ -139,37 +194,41 @@ def find_personal_data(
     """Find personal data in every text; returns the id and ``spans`` (start, end, kind), by start.
 
     Positions count characters, and ends are exclusive. Besides the kinds in
-    ``KINDS`` there is ``term``: a word beside an entity that discloses at least
-    the share ``disclosure`` of it. With N texts, of which e hold the entity, t
-    the word, and b both side by side, that share is log(bN / et) / log(N / e);
-    it is 1 if the word never occurs without the entity. Only words that stand
-    beside the entity in ``min_contexts`` different surroundings count, so copies
-    of one text prove nothing.
+    ``KINDS`` there is ``term``: a word that discloses at least the share
+    ``disclosure`` of some entity. With N texts, of which e hold the entity, t
+    the word, and b both, that share is log(bN / et) / log(N / e); it is 1 if the
+    word never occurs without the entity. Only words that share ``min_contexts``
+    different texts with the entity count, so copies of one text prove nothing.
+    Such a word is marked wherever it occurs, also in texts without the entity.
 
     Missing texts are empty and have no spans. Repeated rows get the same spans.
     An empty table gives an empty result, and other columns are not read.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    scanned = store(rows.mapInArrow(_scan, f"doc_id {id_type}, spans array<{SPAN}>, beside array<{NEIGHBOUR}>"))
-    beside = scanned.select("doc_id", F.inline("beside"))
-    entities = beside.groupBy("entity").agg(F.countDistinct("doc_id").alias("of_entity"))
+    scanned = store(rows.mapInArrow(_scan, f"doc_id {id_type}, spans array<{SPAN}>, entities array<long>"))
+    # An entity in fewer texts cannot have enough contexts.
+    entities = scanned.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("of_entity"))
+    entities = entities.filter(F.col("of_entity") >= min_contexts)
     pairs = (
-        beside.groupBy("entity", "term")
-        .agg(F.countDistinct("doc_id").alias("of_both"), F.countDistinct("context").alias("contexts"))
+        _companions(rows, _filter_of(entities.select("entity")))
+        .groupBy("entity", "term")
+        .agg(F.count("*").alias("of_both"), F.countDistinct("context").alias("contexts"))
         .filter(F.col("contexts") >= min_contexts)
     )
     words = rows.mapInArrow(_count_documents, "term string, n long").groupBy("term").agg(F.sum("n").alias("of_term"))
     total = F.lit(float(scanned.count()))
     shared = F.log(F.col("of_both") * total / (F.col("of_entity") * F.col("of_term")))
-    telling = (
+    telling = store(
         pairs.join(entities, "entity")
         .join(words, "term")
         .filter((F.col("of_entity") < total) & (shared >= disclosure * F.log(total / F.col("of_entity"))))
-        .select("entity", "term")
+        .select("term")
+        .distinct()
     )
     terms = (
-        beside.join(telling, ["entity", "term"])
+        _mentions(rows, _filter_of(telling.select(F.xxhash64("term"))))
+        .join(telling, "term", "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "end", F.lit(TERM).alias("kind"))).alias("terms"))
     )
