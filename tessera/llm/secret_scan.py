@@ -21,10 +21,10 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 MIN_VALUE = 6
 
-# Strings that the models judge: long runs with both letters and digits.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
-# Ordinary identifiers: long runs of letters, dashes and underscores.
-IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{12,}(?![0-9+/=])"
+# Strings that the models judge: long runs with a letter in them.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
+# Ordinary words, identifiers and paths: runs of letters, dashes, underscores and slashes.
+IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z/_-]{4,}(?![A-Za-z0-9+/_=-])"
 
 # Printable ASCII characters, from "!" to "~".
 FIRST, SYMBOLS = 33, 94
@@ -67,13 +67,16 @@ def pattern_spans(text: Column) -> Column:
 
 
 def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Strings to train on: ``value`` and ``secret``, true for what the known forms found, false for identifiers."""
+    """Strings to train on: ``value`` and ``secret``, true for what the known forms found, false for ordinary words.
+
+    Only what occurs more than once is ordinary, and each such string counts once.
+    A key of letters alone looks like an identifier, but hardly ever occurs again.
+    """
     body = F.coalesce(F.col(text), F.lit(""))
     secret = F.transform(pattern_spans(body), lambda s: F.struct(F.regexp_extract(s["match"], f"{VALUE}$", 0).alias("value"), F.lit(True).alias("secret")))
-    ordinary = F.transform(
-        F.regexp_extract_all(body, F.lit(IDENTIFIER), F.lit(0)), lambda m: F.struct(m.alias("value"), F.lit(False).alias("secret"))
-    )
-    return docs.select(F.inline(F.concat(secret, ordinary)))
+    words = docs.select(F.explode(F.regexp_extract_all(body, F.lit(IDENTIFIER), F.lit(0))).alias("value"))
+    ordinary = words.groupBy("value").count().filter("count > 1").select("value", F.lit(False).alias("secret"))
+    return docs.select(F.inline(secret)).union(ordinary)
 
 
 def character_ratios(samples: DataFrame) -> list[float]:
@@ -125,7 +128,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     """Find credentials in every text; returns the id and ``spans`` (start, end, kind), by start.
 
     Positions count characters, and ends are exclusive. Besides the kinds in
-    ``KINDS`` there is ``random``: a string with letters and digits whose
+    ``KINDS`` there is ``random``: a long string with letters whose
     log-likelihood ratio is at least ``min_ratio`` and that no known form covers.
     The models are trained on the strings of all ``docs``.
 
