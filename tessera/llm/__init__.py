@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 - ``mixing``: sample sources up or down to target weights
 - ``byte_pairs``: byte-level BPE encoding and decoding
 - ``url_rules``: allow and block rules for web pages
+- ``shared_passages``: remove passages that an earlier document already has
+- ``lexical_search``: exact ranked search for words over documents grouped by length
+- ``periodic_runs``: find text that repeats with a fixed period and cut it to one
 
 ``jobs`` applies them to the tables of a corpus folder.
 """

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +48,22 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """How many words each text has, and all words in order; ASCII white space parts them, a missing text has none."""
+    parts = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words, owner = parts.flatten(), pc.list_parent_indices(parts)
+    real = pc.not_equal(words, "")
+    return np.bincount(owner.filter(real).to_numpy(), minlength=len(texts)), words.filter(real)
+
+
+def listed(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
+    """``values`` dealt in order into lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), values)
+
+
+def ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The whole numbers from each ``first``, as many as ``counts`` says, one range after the other."""
+    before = np.cumsum(counts) - counts
+    return np.arange(counts.sum()) + np.repeat(first - before, counts)

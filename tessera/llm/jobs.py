@@ -15,11 +15,14 @@ from tessera.llm import (
     byte_pairs,
     exact_dedup,
     language_model,
+    lexical_search,
     mixing,
     near_dedup,
+    periodic_runs,
     personal_data,
     quality,
     secret_scan,
+    shared_passages,
     url_rules,
     vector_search,
 )
@@ -149,3 +152,36 @@ def tokens_with_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judge the address of every page by the rules in ``PAGE_RULES``; pages without a rule are allowed."""
     return url_rules.judge(read_table(spark, base_dir, "pages"), PAGE_RULES)
+
+
+def document_shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of earlier ones, and a digest of the rest."""
+    left = shared_passages.remove_shared(read_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Count the periodic runs of every text, show the one with most periods, and digest all runs and the text left."""
+    found = periodic_runs.find_runs(docs)
+
+    def more_periods(run: Column, than: Column) -> Column:
+        return run["length"] * than["period"] > than["length"] * run["period"]
+
+    # Runs are in order, so the first of equals stays.
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more_periods(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
