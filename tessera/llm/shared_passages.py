@@ -176,10 +176,10 @@ def _equal_windows(table: pa.Table) -> pa.RecordBatch:
 
     ``table`` holds all pieces of its anchors. Neighbouring windows with the same answer share a row.
     """
-    pieces = table.combine_chunks()
-    least, greatest = pieces["least"].to_numpy(), pieces["greatest"].to_numpy()
-    texts = pieces["piece"].combine_chunks()
-    counts, words = split_words(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts)
+    # Several batches may have sent the same piece.
+    pieces = table.group_by("piece").aggregate([("least", "min"), ("greatest", "max")]).combine_chunks()
+    least, greatest = pieces["least_min"].to_numpy(), pieces["greatest_max"].to_numpy()
+    counts, words = split_words(pieces["piece"].combine_chunks())
     at = _within(counts, WINDOW)
     # Number all sequences of 1, 2, 4, ... words in sorted order, then those of a whole window.
     name, span = words.dictionary_encode().indices.to_numpy().astype(np.int64), 1
