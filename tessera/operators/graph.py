@@ -11,6 +11,7 @@ of repeated rows) and by adaptive skew-join splitting.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ from pyspark.sql import functions as F
 from tessera.operators.relational import number_rows
 from tessera.session import checkpoint_root
 
+# Steps of the component search that run in one job.
+HOPS = 3
+TRIMS = 2
+# A vertex with more edges than this is a hub, and its edges are dealt over several join keys.
+HUB_EDGES = 100_000
+
 
 @dataclass
 class Graph:
@@ -233,7 +240,12 @@ def two_hop_walks(graph: Graph) -> DataFrame:
     second = e.select(
         F.col("src").alias("b_id"), F.col("relationship").alias("rel_bc"), F.col("dst").alias("c_id"), F.col("m").alias("m2")
     )
-    return first.join(second, "b_id").select(
+    # A hub in the middle gets several keys: its incoming edges are dealt over them, its outgoing ones go to each.
+    hubs = hub_shares(e, "dst").withColumnRenamed("id", "b_id")
+    shares = F.coalesce("shares", F.lit(1))
+    first = first.join(hubs, "b_id", "left").withColumn("share", F.pmod(F.hash("a_id"), shares)).drop("shares")
+    second = second.join(hubs, "b_id", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
+    return first.join(second, ["b_id", "share"]).select(
         "a_id", "rel_ab", "b_id", "rel_bc", "c_id", (F.col("m1") * F.col("m2")).cast("bigint").alias("n_walks")
     )
 
@@ -279,67 +291,79 @@ def most_two_hop(graph: Graph, n: int) -> DataFrame:
     )
 
 
-def _min_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """``id, fwd, bwd``: the smallest id that reaches each vertex and the smallest it reaches.
+def _trim(edges: DataFrame) -> DataFrame:
+    """The edges left when vertices without incoming or without outgoing edges are taken away, a few times over.
 
-    Both labels spread together, two hops per round. Only vertices whose labels
-    dropped in the last round send offers, and each round is a single
-    checkpointed frame that also flags what changed.
+    Such a vertex is a strong component of its own.
     """
-    labels = _materialise(
-        vertices.select("id", F.col("id").alias("fwd"), F.col("id").alias("bwd"), F.lit(True).alias("changed"))
-    )
-    while True:
-        changed = labels.where("changed")
-        if changed.limit(1).count() == 0:
-            return labels.drop("changed")
-        # Offers travel two hops per round: the best one-hop offer per vertex is
-        # forwarded once more, so work per round stays bounded by the edge count.
-        fwd1 = (
-            edges.join(changed.select(F.col("id").alias("src"), "fwd"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("fwd").alias("of"))
-        )
-        fwd2 = (
-            edges.join(fwd1.select(F.col("id").alias("src"), "of"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("of").alias("of"))
+    for _ in range(TRIMS):
+        inner = edges.select(F.col("src").alias("id")).intersect(edges.select("dst"))
+        edges = edges.join(inner.withColumnRenamed("id", "src"), "src", "left_semi").join(
+            inner.withColumnRenamed("id", "dst"), "dst", "left_semi"
         )
-        bwd1 = (
-            edges.join(changed.select(F.col("id").alias("dst"), "bwd"), "dst")
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.min("bwd").alias("ob"))
-        )
-        bwd2 = (
-            edges.join(bwd1.select(F.col("id").alias("dst"), "ob"), "dst")
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.min("ob").alias("ob"))
-        )
-        no_b = F.when(F.lit(False), F.col("of")).alias("ob")
-        no_f = F.when(F.lit(False), F.col("ob")).alias("of")
-        offers = (
-            fwd1.select("id", "of", no_b)
-            .unionByName(fwd2.select("id", "of", no_b))
-            .unionByName(bwd1.select("id", no_f, "ob"))
-            .unionByName(bwd2.select("id", no_f, "ob"))
-            .groupBy("id")
-            .agg(F.min("of").alias("of"), F.min("ob").alias("ob"))
-        )
-        nf = F.least(F.col("fwd"), F.coalesce(F.col("of"), F.col("fwd")))
-        nb = F.least(F.col("bwd"), F.coalesce(F.col("ob"), F.col("bwd")))
-        labels = _materialise(
-            labels.join(offers, "id", "left").select(
-                "id", nf.alias("fwd"), nb.alias("bwd"), ((nf < F.col("fwd")) | (nb < F.col("bwd"))).alias("changed")
+        edges = _materialise(edges.select("src", "dst"))
+    return edges
+
+
+def hub_shares(edges: DataFrame, end: str) -> DataFrame:
+    """``id, shares`` of vertices with more than ``HUB_EDGES`` edges at their ``end``: over how many join keys to deal them."""
+    degree = edges.groupBy(F.col(end).alias("id")).agg(F.count(F.lit(1)).alias("degree"))
+    return degree.where(F.col("degree") > HUB_EDGES).select("id", F.ceil(F.col("degree") / HUB_EDGES).cast("int").alias("shares"))
+
+
+def _min_labels(edges: DataFrame) -> DataFrame:
+    """``id, fwd, bwd`` for every end of an edge: the smallest id that reaches it and the smallest it reaches.
+
+    Every edge is stored in both directions, partitioned and sorted by the vertex
+    that sends over it, and stays there. A hop moves only labels: each vertex sends
+    its own to where its edges are, and the least of each kind travel on to their
+    receivers. Several hops run in one job. The edges of a hub lie under several keys.
+    """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = edges.select(F.col("src").alias("at"), F.col("dst").alias("to"), F.lit(1).alias("way")).union(
+        edges.select("dst", "src", F.lit(-1))
+    )
+    # Way 0 leads from a vertex to itself, so that it also hears its own labels.
+    pairs = pairs.union(pairs.select("at", F.col("at").alias("to"), F.lit(0)).distinct())
+    shares = F.coalesce("shares", F.lit(1))
+    # Cached data keeps its partitions and order, which a checkpoint does not; a lost part is made again from the stored edges.
+    links = (
+        pairs.join(hub_shares(pairs, "at").withColumnRenamed("id", "at"), "at", "left")
+        .select("at", F.pmod(F.hash("to"), shares).alias("share"), "to", "way", F.when(F.col("way") == 0, shares).alias("shares"))
+        .repartition(parts, "at", "share")
+        .sortWithinPartitions("at", "share")
+        .persist()
+    )
+    labels = links.where("way = 0").select(F.col("at").alias("id"), "shares", F.col("at").alias("fwd"), F.col("at").alias("bwd"))
+    falling = True
+    while falling:
+        for _ in range(HOPS):
+            sent = labels.select(F.col("id").alias("at"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "fwd", "bwd")
+            own, ahead, back = F.col("way") == 0, F.col("way") >= 0, F.col("way") <= 0
+            labels = (
+                links.hint("merge")
+                .join(sent, ["at", "share"])
+                .groupBy(F.col("to").alias("id"))
+                .agg(
+                    F.max("shares").alias("shares"),
+                    F.min(F.when(ahead, F.col("fwd"))).alias("fwd"),
+                    F.min(F.when(back, F.col("bwd"))).alias("bwd"),
+                    F.max(F.when(own, F.col("fwd") + F.col("bwd"))).alias("before"),
+                )
             )
-        )
+        labels = _materialise(labels)
+        falling = not labels.where(F.col("fwd") + F.col("bwd") < F.col("before")).isEmpty()
+    links.unpersist()
+    return labels.select("id", "fwd", "bwd")
 
 
 def strong_components(graph: Graph, max_rounds: int | None = None) -> DataFrame:
     """``id, component, finished``: each vertex's strongly connected component, named
     by its smallest vertex id, computed to completion unless ``max_rounds`` is given
-    (vertices left unsettled then carry ``finished = False`` and their current label).
+    (vertices left unsettled then carry ``finished = False`` and the smallest id known to reach them).
 
-    Each round gives every vertex the smallest id that reaches it (``fwd``) and
+    A round first takes away all vertices that no cycle can contain. Then it gives
+    every other vertex the smallest id that reaches it (``fwd``) and
     the smallest id it reaches (``bwd``). Where they agree, that id reaches the
     vertex and is reached by it, so it is in the vertex's component, and it is
     the component's smallest id: the vertex is settled. A component always lies
@@ -347,30 +371,33 @@ def strong_components(graph: Graph, max_rounds: int | None = None) -> DataFrame:
     class; the graph falls apart into independent pieces, and each piece
     settles at least the component of its smallest id per round.
     """
-    spark = graph.vertices.sparkSession
-    vertices = _materialise(graph.vertices.select("id"))
-    edges = counted_edges(graph).select("src", "dst")
-    done: list[DataFrame] = []
+    edges = _trim(counted_edges(graph).select("src", "dst"))
+    found: list[DataFrame] = []
+    open_ends = None
     rounds = 0
-    while vertices.limit(1).count() > 0:
-        labels = _min_labels(vertices, edges)
-        if max_rounds is not None and rounds >= max_rounds:
-            done.append(labels.select("id", F.col("fwd").alias("component"), F.lit(False).alias("finished")))
+    while not edges.isEmpty():
+        if rounds == max_rounds:
+            ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
+            known = ends.withColumn("fwd", F.col("id")) if open_ends is None else open_ends.join(ends, "id", "left_semi")
+            found.append(known.select("id", F.col("fwd").alias("component"), F.lit(False).alias("finished")))
             break
         rounds += 1
-        settled = labels.where(F.col("fwd") == F.col("bwd"))
-        done.append(settled.select("id", F.col("fwd").alias("component"), F.lit(True).alias("finished")))
-        rest = _materialise(labels.where(F.col("fwd") != F.col("bwd")))
-        src = rest.select(F.col("id").alias("src"), F.col("fwd").alias("f"), F.col("bwd").alias("b"))
-        dst = rest.select(F.col("id").alias("dst"), F.col("fwd").alias("f"), F.col("bwd").alias("b"))
-        edges = _materialise(edges.join(src, "src").join(dst, ["dst", "f", "b"]).select("src", "dst"))
-        vertices = rest.select("id")
-    if not done:
-        return spark.createDataFrame([], "id bigint, component bigint, finished boolean")
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return _materialise(out)
+        labels = _min_labels(edges)
+        found.append(labels.where("fwd = bwd").select("id", F.col("fwd").alias("component"), F.lit(True).alias("finished")))
+        open_ends = labels.where("fwd <> bwd")
+        src = open_ends.select(F.col("id").alias("src"), F.col("fwd").alias("f"), F.col("bwd").alias("b"))
+        dst = open_ends.select(F.col("id").alias("dst"), F.col("fwd").alias("f"), F.col("bwd").alias("b"))
+        edges = _trim(edges.join(src, "src").join(dst, ["dst", "f", "b"]).select("src", "dst"))
+    # All others are components of their own.
+    alone = graph.vertices.select("id")
+    if not found:
+        return alone.select("id", F.col("id").alias("component"), F.lit(True).alias("finished"))
+    settled = reduce(DataFrame.unionAll, found)
+    return _materialise(
+        alone.join(settled, "id", "left").select(
+            "id", F.coalesce("component", "id").alias("component"), F.coalesce("finished", F.lit(True)).alias("finished")
+        )
+    )
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators import profiling, relational
 from tessera.session import scratch_dir
@@ -176,7 +177,7 @@ def write_validated(tagged: DataFrame, folder: str) -> None:
 def read_validated(tagged: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """The clean and the quarantined lines that ``write_validated`` wrote; either may be empty."""
     # The schema is given, since a table without rows has no files.
-    written = tagged.sparkSession.read.schema(tagged.schema.add("table", "string")).parquet(folder)
+    written = tagged.sparkSession.read.schema(T.StructType([*tagged.schema.fields, T.StructField("table", T.StringType())])).parquet(folder)
     return tuple(written.where(F.col("table") == t).select(*tagged.columns) for t in ("clean", "quarantine"))
 
 

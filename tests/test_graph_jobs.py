@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from tessera.operators import graph as graph_ops
 from tessera.plans import school
 from tests.oracle import assert_same, sql_rows
 
@@ -181,3 +182,17 @@ def test_influence_matches_power_iteration(spark, base_dir):
         score = new
     got = {r["person_id"]: r["score"] for r in school.influence_ranking(spark, base_dir).collect()}
     assert got == pytest.approx(score, rel=0.01) and sum(got.values()) == pytest.approx(1)
+
+
+def test_hub_edges_under_several_keys_give_the_same_components(spark, monkeypatch):
+    monkeypatch.setattr(graph_ops, "HUB_EDGES", 5)
+    edges = [(1, i) for i in range(2, 60)] + [(i, 1) for i in range(2, 60, 2)] + [(i, i + 1) for i in range(100, 140)] + [(140, 100), (59, 100)]
+    vertices = sorted({v for e in edges for v in e} | {7000})
+    graph = graph_ops.Graph(
+        spark.createDataFrame([(v,) for v in vertices], "id bigint"),
+        spark.createDataFrame([(*e, "knows") for e in edges], "src bigint, dst bigint, relationship string"),
+    )
+    found = graph_ops.strong_components(graph).collect()
+    assert {r["id"]: r["component"] for r in found} == _tarjan(vertices, edges) and all(r["finished"] for r in found)
+    capped = graph_ops.strong_components(graph, max_rounds=0).collect()
+    assert len(capped) == len(vertices) and not all(r["finished"] for r in capped)
