@@ -1,13 +1,15 @@
 """Keep an invoice summary table current by merging daily files into it by key.
 
-Three tables lie in one folder:
+Four tables lie in one folder:
 
-- ``parts``: per-invoice sums of every file, by invoice day and file day
-- ``summary``: the sums of all files, by invoice day
+- ``homes``: the home day of every invoice, which is the day it had when it was first seen
+- ``parts``: per-invoice sums of every file, by home day and file day
+- ``summary``: the sums of all files, by home day
 - ``merged``: the days of the files that are fully merged
 
-A file first replaces its own parts, then the invoice days it touches are summed
-anew from the parts, and only then is the file noted as merged. So files may
+Later lines find their invoice by its home day, whatever their own date. A file
+first gives new invoices a home and replaces its own parts, then the home days it
+touches are summed anew from the parts, and only then is the file noted as merged. So files may
 come in any order, a merged file that comes again is passed over, and a file
 that was stopped midway is simply merged again.
 """
@@ -33,12 +35,9 @@ SUMMARY_COLUMNS = [
 
 
 def invoice_partials(lines: DataFrame) -> DataFrame:
-    """Per-invoice sums of the lines of each file; all of them combine associatively.
-
-    All lines of an invoice share one time, which gives the invoice its day.
-    """
+    """Per-invoice sums of the lines of each file; all of them combine associatively."""
     ok = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & ~F.isnan("unit_price")
-    return lines.groupBy(F.to_date("invoice_ts").alias("invoice_day"), "file_day", "invoice_no").agg(
+    return lines.groupBy("file_day", "invoice_no").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.coalesce(F.sum(F.when(ok, F.col("quantity") * F.col("unit_price"))), F.lit(0.0)).alias("revenue"),
@@ -48,7 +47,7 @@ def invoice_partials(lines: DataFrame) -> DataFrame:
 
 
 def _combine(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("invoice_day", "invoice_no").agg(
+    return parts.groupBy("home_day", "invoice_no").agg(
         F.sum("n_lines").cast("bigint").alias("n_lines"),
         F.sum("total_quantity").cast("bigint").alias("total_quantity"),
         F.sum("revenue").alias("revenue"),
@@ -64,13 +63,31 @@ def _replace(rows: DataFrame, path: str, *keys: str) -> None:
     rows.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
+def _with_home(parts: DataFrame, path: str) -> DataFrame:
+    """``parts`` with the home day of each invoice; invoices without one get theirs first."""
+    spark = parts.sparkSession
+    schema = "invoice_no string, home_day date"
+    day = F.coalesce(F.to_date(F.min("first_ts")), F.min("file_day"))
+    seen = parts.groupBy("invoice_no").agg(day.alias("home_day"))
+    # The table may not exist yet.
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    homes = spark.read.schema(schema).parquet(path).withColumnRenamed("invoice_no", "known")
+    same = F.col("invoice_no").eqNullSafe(F.col("known"))
+    seen.join(homes, same, "left_anti").coalesce(1).write.mode("append").parquet(path)
+    homes = spark.read.schema(schema).parquet(path).withColumnRenamed("invoice_no", "known")
+    return parts.join(homes, same).drop("known")
+
+
 def merge_lines(spark: SparkSession, table: str, lines: DataFrame) -> None:
     """Merge the lines of one or more whole files into the invoice table at ``table``."""
-    parts = f"{table}/parts"
-    _replace(invoice_partials(lines), parts, "invoice_day", "file_day")
+    sums = invoice_partials(lines).persist()
+    placed = _with_home(sums, f"{table}/homes").persist()
+    _replace(placed, f"{table}/parts", "home_day", "file_day")
     # Calendar days: a few per file, however many lines it has.
-    days = [r[0] for r in lines.select(F.to_date("invoice_ts")).distinct().collect()]
-    _replace(_combine(spark.read.parquet(parts).where(F.col("invoice_day").isin(days))), f"{table}/summary", "invoice_day")
+    days = [r[0] for r in placed.select("home_day").distinct().collect()]
+    _replace(_combine(spark.read.parquet(f"{table}/parts").where(F.col("home_day").isin(days))), f"{table}/summary", "home_day")
+    placed.unpersist()
+    sums.unpersist()
 
 
 def merged_days(spark: SparkSession, table: str) -> set:

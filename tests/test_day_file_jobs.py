@@ -72,3 +72,13 @@ def test_merge_loses_nothing(spark, tmp_path, monkeypatch):
         upsert.merge_day_files(spark, table, files, read)
     got = {r.invoice_no: (r.n_lines, r.total_quantity, r.first_file_day, r.last_file_day) for r in upsert.read_summary(spark, table).collect()}
     assert got == {"1": (3, 3, days[0], days[2]), **{str(d.day + 10): (1, 5, d, d) for d in days}}
+
+
+def test_invoice_with_several_dates_is_one_row(spark, tmp_path):
+    """Later lines carry another date than the first ones of their invoice."""
+    table, days = str(tmp_path / "invoices"), [datetime.date(2031, 1, d) for d in (1, 2, 3)]
+    dates = {days[0]: ["2031-01-01", "2030-12-30"], days[1]: ["2031-01-02"], days[2]: ["2030-12-29", "2031-01-03"]}
+    files = {d: put(tmp_path / "in", f"{d}.csv", *(line(1, day=x) for x in dates[d]), line(d.day + 10, day=str(d))) for d in days}
+    upsert.merge_day_files(spark, table, files, lambda s, paths: read_day_files(s, paths, RETAIL_FILE_SCHEMA))
+    rows = {r.invoice_no: (r.n_lines, str(r.first_ts)[:10], r.first_file_day, r.last_file_day) for r in upsert.read_summary(spark, table).collect()}
+    assert rows == {"1": (5, "2030-12-29", days[0], days[2]), **{str(d.day + 10): (1, str(d), d, d) for d in days}}
