@@ -2,7 +2,8 @@
 
 Both models are interpolated bigram models with the same vocabulary, which is
 every word that occurs. The score is the difference of the two cross-entropies
-per word: negative for documents that resemble the target.
+per word: negative for documents that resemble the target. A document's own words
+are left out of the models that score it.
 
 Documents are dealt into blocks. Each block counts its distinct words and pairs
 once, the counts of all blocks are added up by key, and every block gets back the
@@ -106,6 +107,18 @@ def _add_up(rows: pa.Table) -> pa.Table:
     return pa.table({"block": rows["block"], "shard": rows["shard"], "totals": pa.array(packed, pa.binary())})
 
 
+def _own_counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word, how often its own text has it, its pair and the word before it (all words, at the beginning)."""
+
+    def count(keys: np.ndarray) -> np.ndarray:
+        _, which, times = np.unique(words.owner * len(words.keys) + keys, return_inverse=True, return_counts=True)
+        return times[which]
+
+    word = count(words.word)
+    before = np.append(0, word[:-1])[: len(word)]
+    return word, count(words.pair), np.where(words.before == 0, np.bincount(words.owner)[words.owner] if len(word) else 0, before)
+
+
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_parts(batches, 2000):
         yield pa.record_batch([_split(batch[0])[1].unique()], ["word"])
@@ -125,6 +138,8 @@ def score(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str
     other columns are null. With an empty target all words are equally likely.
     Repeated rows of ``docs`` and of texts in ``target`` count and are scored each.
     An empty table gives an empty result, and other columns are not read.
+
+    Copies of a text are texts of their own: one is scored by what the others say.
     """
     id_type = docs.schema[doc_id].dataType
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.lit(True).alias("scored"))
@@ -162,13 +177,18 @@ def score(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str
         # Equal texts may change places, but the keys come in the same order as when they were counted.
         rows = rows.sort_by("text")
         words = words_of(_column(rows, "text"))
+        # Ids of target documents come under shard -1.
+        is_id = pc.equal(totals["shard"], -1)
+        members = pc.is_in(rows["id"].cast("string"), value_set=_column(totals.filter(is_id), "totals").cast("string"), skip_nulls=True)
         seen = np.zeros((len(words.keys), 2))
-        seen[_by_shard(words, shards)[0]] = _unpack(totals.sort_by("shard")["totals"])
+        seen[_by_shard(words, shards)[0]] = _unpack(totals.filter(pc.invert(is_id)).sort_by("shard")["totals"])
+        own_word, own_pair, own_before = _own_counts(words)
         n = np.bincount(words.owner, minlength=len(rows))
         sums = []
-        for total in seen.T:
-            given = total[words.pair] / np.maximum(total[words.before], 1)
-            alone = (total[words.word] + 1) / (total[0] + vocabulary)
+        for total, counted in zip(seen.T, (members.to_numpy().astype(int), np.ones(len(rows), int))):
+            in_model = counted[words.owner]
+            given = (total[words.pair] - in_model * own_pair) / np.maximum(total[words.before] - in_model * own_before, 1)
+            alone = (total[words.word] - in_model * own_word + 1) / (total[0] - (in_model * n[words.owner]) + vocabulary)
             sums.append(np.bincount(words.owner, -np.log(PAIR_WEIGHT * given + (1 - PAIR_WEIGHT) * alone), len(rows)))
         per_word = [pa.array(s / np.maximum(n, 1), mask=n == 0) for s in (*sums, sums[0] - sums[1])]
         result = pa.table([rows["id"], pa.array(n.astype(np.int64)), *per_word], [doc_id, *columns])
@@ -179,6 +199,8 @@ def score(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str
     counted = texts.groupBy("block").cogroup(chosen.groupBy("block"))
     counted = counted.applyInArrow(count, "block long, shard long, keys binary, counts binary")
     totals = counted.groupBy("shard").applyInArrow(_add_up, "block long, shard long, totals binary")
+    ids = chosen.select("block", F.lit(-1).cast("long").alias("shard"), F.col("id").cast("string").cast("binary").alias("totals"))
+    totals = totals.unionByName(ids)
     columns = ["n_words", "target_loss", "background_loss", "difference"]
     schema = docs.select(doc_id).schema.add("n_words", "long")
     for name in columns[1:]:

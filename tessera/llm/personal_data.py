@@ -180,8 +180,9 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """In how many documents each word occurs, added up in parts of bounded size."""
     counts: Counter[str] = Counter()
     for batch in batches:
-        for text in batch["text"]:
-            counts.update({w.lower() for w in set(WORD.findall(text.as_py() or ""))})
+        for text in (t.as_py() or "" for t in batch["text"]):
+            # Words within addresses do not count, here as elsewhere.
+            counts.update({w.lower() for w in set(WORD.findall(_without(text, find_entities(text))))})
             if len(counts) >= COUNTED_WORDS:
                 yield pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["term", "n"])
                 counts.clear()
@@ -204,8 +205,11 @@ def find_personal_data(
     Missing texts are empty and have no spans. Repeated rows get the same spans.
     An empty table gives an empty result, and other columns are not read.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    id_type = rows.schema["doc_id"].dataType.simpleString()
+    # Rows with one id may hold different texts, so results are joined by the row's content.
+    row = F.struct(F.col(doc_id), F.xxhash64(F.col(doc_id), F.col(text)).alias("content"))
+    rows = docs.select(row.alias("doc_id"), F.col(text).alias("text"))
+    id_type = f"struct<id: {docs.schema[doc_id].dataType.simpleString()}, content: long>"
+    rows = rows.withColumn("doc_id", F.col("doc_id").cast(id_type))
     scanned = store(rows.mapInArrow(_scan, f"doc_id {id_type}, spans array<{SPAN}>, entities array<long>"))
     # An entity in fewer texts cannot have enough contexts.
     entities = scanned.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("of_entity"))
@@ -241,7 +245,7 @@ def find_personal_data(
         return F.when(place(a) < place(b), -1).when(place(a) > place(b), 1).otherwise(0)
 
     both = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "terms"), by_start))
-    return scanned.select("doc_id", "spans").join(terms, "doc_id", "left").select(F.col("doc_id").alias(doc_id), both.alias("spans"))
+    return scanned.select("doc_id", "spans").join(terms, "doc_id", "left").select(F.col("doc_id.id").alias(doc_id), both.alias("spans"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -73,7 +73,11 @@ def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
     A key of letters alone looks like an identifier, but hardly ever occurs again.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    secret = F.transform(pattern_spans(body), lambda s: F.struct(F.regexp_extract(s["match"], f"{VALUE}$", 0).alias("value"), F.lit(True).alias("secret")))
+
+    def value(span: Column) -> Column:
+        return F.when(span["kind"] == "assign", F.regexp_extract(span["match"], ASSIGN, 2)).otherwise(span["match"])
+
+    secret = F.transform(pattern_spans(body), lambda s: F.struct(value(s).alias("value"), F.lit(True).alias("secret")))
     words = docs.select(F.explode(F.regexp_extract_all(body, F.lit(IDENTIFIER), F.lit(0))).alias("value"))
     ordinary = words.groupBy("value").count().filter("count > 1").select("value", F.lit(False).alias("secret"))
     return docs.select(F.inline(secret)).union(ordinary)

@@ -100,13 +100,14 @@ def test_cross_entropy_difference(spark):
     assert max(found[i].difference for i in range(20)) < min(found[i].difference for i in range(20, 80))
     assert (found[80].n_words, found[80].target_loss, found[81].difference) == (0, None, None)
 
-    words, pairs, total = {}, {}, 0
-    for text in texts:
+    # The text itself is no part of the model that scores it.
+    words, pairs, total = dict.fromkeys((b for t in texts for _, b in plain_numbers(t)), 0), {}, 0
+    for text in texts[1:]:
         for a, b in plain_numbers(text):
             words[b], pairs[a, b], total = words.get(b, 0) + 1, pairs.get((a, b), 0) + 1, total + 1
     loss = 0.0
     for a, b in plain_numbers(texts[0]):
-        given = pairs[a, b] / (words[a] if a else total)
+        given = pairs.get((a, b), 0) / max(1, words[a] if a else total)
         loss -= np.log(0.7 * given + 0.3 * (words[b] + 1) / (total + len(words)))
     assert found[0].background_loss == pytest.approx(loss / 30)
 
@@ -115,15 +116,25 @@ def test_counts_of_many_words_stay_apart(spark, monkeypatch):
     """With more distinct pairs than any small table holds, every word still has its own counts, in any number of blocks."""
     monkeypatch.setattr(language_model, "BLOCK", 1 << 20)
     n = 400_000
-    texts = [" ".join(f"w{i}" for i in range(at, at + 1000)) for at in range(0, n, 1000)]
+    texts = [" ".join(f"w{i}" for i in range(at, at + 1000)) for at in range(0, n, 1000)] * 2
     rows = docs(spark, texts)
     found = language_model.score(rows, rows.filter("doc_id < 10").select("doc_id")).collect()
     assert len(found) == len(texts)
-    # Each word occurs once, always after the same one, but the first of a text follows any of n words.
+    # Beside the text itself, each word occurs once, always after the same one, but the first of a text follows any word.
     loss = lambda total: -(999 * np.log(0.7 + 0.3 * 2 / (total + n)) + np.log(0.7 / total + 0.3 * 2 / (total + n))) / 1000
     for row in found:
-        assert row.background_loss == pytest.approx(loss(n))
-        assert row.target_loss == pytest.approx(loss(10_000) if row.doc_id < 10 else -np.log(0.3 / (10_000 + n)))
+        assert row.background_loss == pytest.approx(loss(2 * n - 1000))
+        copy_of_target = 400 <= row.doc_id < 410
+        others = 9000 if row.doc_id < 10 else 10_000
+        assert row.target_loss == pytest.approx(loss(10_000) if copy_of_target else -np.log(0.3 / (others + n)))
+
+
+def test_members_of_a_random_target_score_like_others(spark):
+    rng = random.Random(9)
+    rows = docs(spark, [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(60)) for _ in range(600)])
+    found = language_model.score(rows, rows.filter("doc_id % 2 = 0").select("doc_id")).collect()
+    half = [np.array([r.difference for r in found if r.doc_id % 2 == side]) for side in (0, 1)]
+    assert abs(half[0].mean() - half[1].mean()) < 4 * np.hypot(*(x.std() / len(x) ** 0.5 for x in half))
 
 
 def test_language_model_without_texts(spark):
