@@ -42,7 +42,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     keyed = _keyed(docs)
     name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)
     kept = exact_dedup.exact_groups(keyed.select(name.alias("doc_id"), "text")).filter("kept").select(f"doc_id.{KEY}")
-    return keyed.dropDuplicates([KEY]).join(kept, KEY, "left_semi").select(*docs.columns)
+    return keyed.join(kept, KEY, "left_semi").dropDuplicates([KEY]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     keyed = _keyed(docs)
     groups = near_dedup.near_groups(keyed.select(F.col(KEY).alias("doc_id"), "text"))
     kept = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(KEY))
-    return keyed.dropDuplicates([KEY]).join(kept, KEY, "left_semi").select(*docs.columns)
+    return keyed.join(kept, KEY, "left_semi").dropDuplicates([KEY]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     keyed = _keyed(docs)
     taken = mixing.mix(keyed.select(F.col(KEY).alias("doc_id"), "text", "source")).groupBy("doc_id").agg(F.sum("copies").alias("copies"))
     copies = taken.filter("copies > 0").select(F.col("doc_id").alias(KEY), F.sequence(F.lit(1).cast("long"), "copies").alias("copies"))
-    return keyed.dropDuplicates([KEY]).join(copies, KEY).select(*docs.columns, F.explode("copies")).select(*docs.columns)
+    return keyed.join(copies, KEY).dropDuplicates([KEY]).select(*docs.columns, F.explode("copies")).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
