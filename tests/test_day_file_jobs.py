@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from tessera.sources.day_files import read_day_files
+from tessera.sources.day_files import read_day_files, read_delimited
 from tessera.sources.tables import RETAIL_COLUMNS, RETAIL_FILE_SCHEMA
 from tessera.streaming import ingest, upsert
 
@@ -29,6 +30,16 @@ def test_text_stays_as_written(spark, tmp_path):
     assert [r.description for r in rows] == ['5" ALARM CLOCK, RED', "", None]
 
 
+def test_delimited_file_sets_bad_cells_aside(spark, tmp_path):
+    good = ['"5"" CLOCK; RED";1;0.5', '"";2;NaN', ";;"]
+    path = put(tmp_path / "in", "wine.csv", *good, "a;many;1.5", "b;3.5;x", header="name;n;price")
+    schema = StructType([StructField("name", StringType()), StructField("n", IntegerType()), StructField("price", DoubleType())])
+    rows, bad = read_delimited(spark, path, schema)
+    assert rows.schema == schema
+    assert sorted(map(str, (tuple(r) for r in rows.collect()))) == sorted(map(str, [('5" CLOCK; RED', 1, 0.5), ("", 2, float("nan")), (None, None, None)]))
+    assert {r.reason for r in bad.collect()} == {"n is no int: many", "n is no int: 3.5; price is no double: x"}
+
+
 def test_swapped_header_fails_a_count(spark, tmp_path):
     put(tmp_path / "in", "2031-01-01.csv", line(1), header=HEADER.replace("quantity,invoice_ts", "invoice_ts,quantity"))
     with pytest.raises(Exception, match="header"):

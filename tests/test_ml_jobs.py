@@ -39,6 +39,17 @@ def test_kmeans_assign_laws(spark, base_dir):
     assert sum(sizes.values()) == kept == len(rows)
 
 
+def test_centroids_are_the_means_of_their_rows(spark, base_dir):
+    centroids = {(r["cluster"], r["dim"]): r["value"] for r in wine.kmeans_centroids(spark, base_dir).collect()}
+    members = {}
+    for row in wine.kmeans_assign(spark, base_dir).select("cluster", "features").collect():
+        members.setdefault(row["cluster"], []).append(row["features"])
+    assert {c for c, _ in centroids} == set(members)
+    for cluster, rows in members.items():
+        found = [centroids[cluster, dim] for dim in range(len(rows[0]))]
+        assert np.allclose(found, np.mean(rows, axis=0), atol=1e-3)
+
+
 def test_cost_sweep_matches_centroids(spark, base_dir):
     pts = np.array([r["features"] for r in wine.feature_assemble(spark, base_dir).select("features").collect()])
     rows = wine.kmeans_cost_sweep(spark, base_dir, ks=[2, 3]).collect()
