@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from tessera.operators.contingency import crosstab_counts
+from tessera.operators import profiling
 from tessera.operators.profiling import exact_percentiles
 
 
@@ -38,3 +39,25 @@ def test_percentiles_of_extreme_values(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.value for r in exact_percentiles(df, ["x"], (0.2, 0.4, 0.6, 0.8, 1.0)).collect()]
     assert got == [values[math.ceil(p * 6) - 1] for p in (0.2, 0.4, 0.6, 0.8, 1.0)]
+
+
+def test_percentiles_outside_of_their_sketched_ranges(spark, monkeypatch):
+    """A sketch that is far off costs another pass, never a wrong value."""
+    df = spark.range(1000).select(F.col("id").cast("double").alias("x"), (-F.col("id")).alias("y"), F.lit(None).cast("int").alias("z"))
+    off = {"x": (1000, [(900.0, 950.0), (910.0, 960.0)]), "y": (1000, [(-760.0, -740.0), (-10.0, 0.0)])}
+    monkeypatch.setattr(profiling, "_sketched_ranges", lambda *_: off)
+    got = {(r.column_name, r.p): r.value for r in exact_percentiles(df, ["x", "y", "z"], (0.25, 0.5)).collect()}
+    assert got == {("x", 0.25): 249.0, ("x", 0.5): 499.0, ("y", 0.25): -750.0, ("y", 0.5): -500.0, ("z", 0.25): None, ("z", 0.5): None}
+
+
+def test_percentiles_read_the_table_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(5000, numPartitions=4).selectExpr("cast(id * 7919 % 5000 as double) AS x").mapInArrow(count, "x double")
+    assert [r.value for r in exact_percentiles(df, ["x"]).collect()] == [1249.0, 2499.0, 3749.0]
+    assert reads.value == 2 * 5000

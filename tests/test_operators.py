@@ -74,7 +74,7 @@ def test_exact_percentiles_match_sorting(spark):
     values = [float(rng.choice([rng.uniform(-5, 5), rng.randint(0, 3), 1e6])) for _ in range(3000)]
     values += [float("nan")] * 40 + [None] * 30
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
-    got = {r["p"]: r["value"] for r in profiling.exact_percentiles(df, ["x"], (0.1, 0.25, 0.5, 0.75, 0.99), buckets=16).collect()}
+    got = {r["p"]: r["value"] for r in profiling.exact_percentiles(df, ["x"], (0.1, 0.25, 0.5, 0.75, 0.99), accuracy=16).collect()}
     present = [v for v in values if v is not None]
     ordered = sorted(present, key=lambda v: (math.isnan(v), v))
     for p, v in got.items():
