@@ -7,6 +7,7 @@ report says otherwise.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import safe_share
 from tessera.plans.retail import read_validated, retail_lines, tag_line_validation, write_validated
 from tessera.session import scratch_dir
+from tessera.sources.tables import RETAIL_COLUMNS, RETAIL_SCHEMA
 
 # Two products count as bought together often if at least one basket in this many holds both.
 BASKETS_PER_PAIR = 100
@@ -56,16 +58,28 @@ class SalesMart:
 def build_sales_mart(lines: DataFrame, folder: str) -> SalesMart:
     """Write clean sales, quarantined lines with their reason, and the product table under ``folder``.
 
-    ``folder`` must be new. The lines are checked and split in one pass. Countries are
-    trimmed and put in upper case in the clean sales, so that each has one spelling.
-    Equal lines give equal tables.
+    The lines are checked and split in one pass. Countries are trimmed and put in
+    upper case in the clean sales, so that each has one spelling. Every build writes
+    its tables to a place of its own in ``folder`` and becomes the current one only
+    when all are complete. So a build can be repeated at any time, also after one that was
+    stopped, and jobs that still read the tables of an earlier one are not disturbed.
+    Equal lines give equal tables. Earlier builds stay until someone removes them.
     """
-    tagged = tag_line_validation(lines)
+    spark, build = lines.sparkSession, f"build-{uuid.uuid4().hex}"
+    tagged = tag_line_validation(lines.select(*RETAIL_COLUMNS))
     country = F.when(F.col("reason").isNull(), F.upper(F.trim("country"))).otherwise(F.col("country"))
-    write_validated(tagged.withColumn("country", country), f"{folder}/lines")
-    catalog(lines).write.parquet(f"{folder}/products")
-    clean, quarantine = read_validated(tagged, f"{folder}/lines")
-    return SalesMart(clean, quarantine, lines.sparkSession.read.parquet(f"{folder}/products"))
+    write_validated(tagged.withColumn("country", country), f"{folder}/{build}/lines")
+    catalog(lines).write.parquet(f"{folder}/{build}/products")
+    complete = spark.range(1).select(F.lit(build).alias("build"), F.current_timestamp().alias("built_at"))
+    complete.write.mode("append").parquet(f"{folder}/builds")
+    return read_sales_mart(spark, folder)
+
+
+def read_sales_mart(spark: SparkSession, folder: str) -> SalesMart:
+    """The tables of the latest complete build under ``folder``."""
+    build = spark.read.parquet(f"{folder}/builds").orderBy(F.desc("built_at")).first()["build"]
+    tagged = tag_line_validation(spark.createDataFrame([], RETAIL_SCHEMA))
+    return SalesMart(*read_validated(tagged, f"{folder}/{build}/lines"), spark.read.parquet(f"{folder}/{build}/products"))
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:

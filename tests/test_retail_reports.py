@@ -25,13 +25,28 @@ def test_report_matches_sql(spark, data_root, tables, job, sql):
     assert_same(job(spark, folder), folder, sql)
 
 
-def test_sales_mart_keeps_every_line_and_can_be_built_again(spark, sf_small, tmp_path):
-    lines = retail.retail_lines(spark, sf_small)
-    first, second = (retail_reports.build_sales_mart(lines, str(tmp_path / name)) for name in "ab")
+def tables(mart):
+    return [normalised(spark_rows(t)) for t in (mart.sales, mart.quarantine, mart.products)]
+
+
+def test_sales_mart_keeps_every_line_and_can_be_built_again(spark, sf_small, tmp_path, monkeypatch):
+    lines, folder = retail.retail_lines(spark, sf_small), str(tmp_path / "mart")
+    first = retail_reports.build_sales_mart(lines, folder)
     assert first.sales.count() + first.quarantine.count() == lines.count()
     assert first.sales.where("reason IS NOT NULL").count() == 0 == first.quarantine.where("reason IS NULL").count()
-    for one, other in ((first.sales, second.sales), (first.quarantine, second.quarantine), (first.products, second.products)):
-        assert normalised(spark_rows(one)) == normalised(spark_rows(other))
+    before = tables(first)
+    assert tables(retail_reports.build_sales_mart(lines, folder)) == before
+
+    def stop(_lines):
+        raise KeyboardInterrupt
+
+    # A build that is stopped halfway leaves the earlier tables in place, and the next one replaces them.
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(retail_reports, "catalog", stop)
+        retail_reports.build_sales_mart(lines.limit(10), folder)
+    assert tables(retail_reports.read_sales_mart(spark, folder)) == before
+    assert retail_reports.build_sales_mart(lines.limit(0), folder).sales.count() == 0
+    assert tables(first) == before
 
 
 def test_validation_of_an_empty_table(spark, sf_small, tmp_path):
