@@ -114,45 +114,60 @@ def counted_edges(graph: Graph) -> DataFrame:
     return _materialise(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")))
 
 
-def bfs_levels(
-    edges: DataFrame, sources: DataFrame, targets: DataFrame | None = None, max_hops: int | None = None
-) -> tuple[list[DataFrame], int | None]:
+def _next_level(edges: DataFrame, levels: list[DataFrame], tail: str = "src", head: str = "dst") -> DataFrame:
+    """The vertices one edge beyond the last of ``levels`` that none of them holds.
+
+    With ``tail`` and ``head`` swapped the search goes against the edges.
+    """
+    step = edges.join(levels[-1].withColumnRenamed("id", tail), tail, "left_semi").select(F.col(head).alias("id"))
+    return _materialise(step.distinct().join(reduce(DataFrame.unionAll, levels), "id", "left_anti"))
+
+
+def bfs_levels(edges: DataFrame, sources: DataFrame) -> list[DataFrame]:
     """Breadth-first levels from a set of sources over distinct ``(src, dst)`` edges.
 
-    Level 0 is the source set; level i holds the vertices first reached with i
-    edges. With ``targets`` the search stops at the first level that holds a
-    target and returns it as the second value (None when no target is reached
-    within ``max_hops``). Each level is one join, a distinct and an anti-join
-    against the visited set.
+    Level 0 is the source set; level i holds the vertices first reached with i edges.
     """
-    level = _materialise(sources.select("id").distinct())
-    levels = [level]
-    visited = level
-    if targets is not None and level.join(targets, "id", "left_semi").limit(1).count() > 0:
-        return levels, 0
-    hop = 0
-    while max_hops is None or hop < max_hops:
-        hop += 1
-        nxt = (
-            edges.join(level.withColumnRenamed("id", "src"), "src", "left_semi")
-            .select(F.col("dst").alias("id"))
-            .distinct()
-            .join(visited, "id", "left_anti")
-        )
-        nxt = _materialise(nxt)
-        if nxt.limit(1).count() == 0:
-            break
-        levels.append(nxt)
-        visited = _materialise(visited.unionByName(nxt))
-        level = nxt
-        if targets is not None and nxt.join(targets, "id", "left_semi").limit(1).count() > 0:
-            return levels, hop
-    return levels, None
+    levels = [_materialise(sources.select("id").distinct())]
+    while not (level := _next_level(edges, levels)).isEmpty():
+        levels.append(level)
+    return levels
+
+
+def path_positions(edges: DataFrame, sources: DataFrame, targets: DataFrame, max_hops: int) -> list[DataFrame]:
+    """The vertices at every position of the shortest paths from any source to any target; empty if none is in reach.
+
+    The search grows from both ends, each time from the one with fewer vertices
+    at its front, until the two fronts share a vertex. So it sees far less of the
+    graph than one from the sources alone. From the shared vertices it then
+    goes back to both ends and keeps only what lies on a path.
+    """
+    ahead, behind = ([_materialise(ends.select("id").distinct())] for ends in (sources, targets))
+    n_ahead, n_behind = ahead[0].count(), behind[0].count()
+    while (met := _materialise(ahead[-1].join(behind[-1], "id", "left_semi"))).isEmpty():
+        if not n_ahead or not n_behind or len(ahead) + len(behind) - 2 >= max_hops:
+            return []
+        if n_ahead <= n_behind:
+            ahead.append(_next_level(edges, ahead))
+            n_ahead = ahead[-1].count()
+        else:
+            behind.append(_next_level(edges, behind, "dst", "src"))
+            n_behind = behind[-1].count()
+
+    def keep(levels: list[DataFrame], near: str, far: str) -> list[DataFrame]:
+        """What of ``levels``, from the meeting outwards, has an edge to the kept vertices before it."""
+        kept = [met]
+        for level in levels:
+            step = edges.join(kept[-1].withColumnRenamed("id", near), near, "left_semi").select(F.col(far).alias("id"))
+            kept.append(_materialise(level.join(step, "id", "left_semi")))
+        return kept[1:]
+
+    return [*reversed(keep(ahead[-2::-1], "dst", "src")), met, *keep(behind[-2::-1], "src", "dst")]
 
 
 def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``id, hops``: least number of edges from any source, for every reachable vertex."""
-    levels, _ = bfs_levels(edges, sources)
+    levels = bfs_levels(edges, sources)
     out = levels[0].withColumn("hops", F.lit(0))
     for i, lv in enumerate(levels[1:], start=1):
         out = out.unionByName(lv.withColumn("hops", F.lit(i)))
@@ -169,54 +184,25 @@ def shortest_paths(graph: Graph, source_pred, target_pred, max_hops: int = 10) -
     the number of parallel edges along the sequence. No target in reach gives
     no rows.
 
-    Every vertex at position i of such a path is at distance exactly i from
-    the sources, so paths are enumerated only through the BFS levels, after a
-    backward pass keeps just the level vertices that lead to a reached target.
+    Paths are put together only from vertices that lie on one, see ``path_positions``.
     """
-    spark = graph.vertices.sparkSession
     v = graph.vertices
-    sources = v.where(source_pred).select("id")
-    targets = v.where(target_pred).select("id")
-    empty = spark.createDataFrame(
-        [], "source_id bigint, target_id bigint, hops int, vertices array<bigint>, edge_paths bigint"
-    )
     edges = counted_edges(graph)
-    levels, hops = bfs_levels(edges, sources, targets, max_hops)
-    if hops is None:
-        return empty
-    if hops == 0:
-        both = levels[0].join(targets, "id", "left_semi")
-        return both.select(
-            F.col("id").alias("source_id"),
-            F.col("id").alias("target_id"),
-            F.lit(0).alias("hops"),
-            F.array(F.col("id")).alias("vertices"),
-            F.lit(1).cast("bigint").alias("edge_paths"),
-        )
-    # Backward pass: keep level vertices with an edge into the kept next level.
-    on_path = [None] * (hops + 1)
-    on_path[hops] = _materialise(levels[hops].join(targets, "id", "left_semi"))
-    for i in range(hops - 1, -1, -1):
-        step = edges.join(on_path[i + 1].withColumnRenamed("id", "dst"), "dst", "left_semi")
-        on_path[i] = _materialise(
-            levels[i].join(step.select(F.col("src").alias("id")).distinct(), "id", "left_semi")
-        )
-    # Forward enumeration over consecutive kept levels.
-    paths = on_path[0].select(F.array(F.col("id")).alias("vertices"), F.col("id").alias("last"), F.lit(1).cast("bigint").alias("edge_paths"))
-    for i in range(hops):
-        step = (
-            edges.join(on_path[i].withColumnRenamed("id", "src"), "src", "left_semi")
-            .join(on_path[i + 1].withColumnRenamed("id", "dst"), "dst", "left_semi")
+    on_path = path_positions(edges, v.where(source_pred), v.where(target_pred), max_hops)
+    starts = on_path[0] if on_path else v.select("id").limit(0)
+    paths = starts.select(F.array("id").alias("vertices"), F.col("id").alias("last"), F.lit(1).cast("bigint").alias("edge_paths"))
+    for here, there in zip(on_path, on_path[1:]):
+        step = edges.join(here.withColumnRenamed("id", "src"), "src", "left_semi").join(
+            there.withColumnRenamed("id", "dst"), "dst", "left_semi"
         )
-        paths = (
-            paths.join(step.withColumnRenamed("src", "last"), "last")
-            .select(
-                F.concat("vertices", F.array(F.col("dst"))).alias("vertices"),
+        paths = _materialise(
+            paths.join(step.withColumnRenamed("src", "last"), "last").select(
+                F.concat("vertices", F.array("dst")).alias("vertices"),
                 F.col("dst").alias("last"),
                 (F.col("edge_paths") * F.col("m")).alias("edge_paths"),
             )
         )
-        paths = _materialise(paths)
+    hops = max(0, len(on_path) - 1)
     return paths.select(
         F.col("vertices")[0].alias("source_id"),
         F.col("last").alias("target_id"),

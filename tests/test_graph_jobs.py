@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import collections
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import graph as graph_ops
 from tessera.plans import school
@@ -196,3 +198,19 @@ def test_hub_edges_under_several_keys_give_the_same_components(spark, monkeypatc
     assert {r["id"]: r["component"] for r in found} == _tarjan(vertices, edges) and all(r["finished"] for r in found)
     capped = graph_ops.strong_components(graph, max_rounds=0).collect()
     assert len(capped) == len(vertices) and not all(r["finished"] for r in capped)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_paths_over_several_edges_match_brute_force(spark, seed):
+    """Sparse random graphs with loops and repeated edges, where both ends of the search have to move."""
+    rng = random.Random(seed)
+    edges = [(i, i + 1) for i in range(5)] + [(rng.randrange(40), rng.randrange(40)) for _ in range(45)]
+    edges += rng.choices(edges, k=8)
+    sources, targets = {0, 20 + seed}, {5, 39}
+    want = _all_shortest(dict.fromkeys(range(40)), edges, sources.__contains__, targets.__contains__)
+    hops = len(next(iter(want))) - 1
+    graph = graph_ops.Graph(spark.range(40), spark.createDataFrame(edges, "src long, dst long"))
+    ends = F.col("id").isin(*sources), F.col("id").isin(*targets)
+    got = graph_ops.shortest_paths(graph, *ends, max_hops=hops).collect()
+    assert {tuple(r["vertices"]): r["edge_paths"] for r in got} == want and {r["hops"] for r in got} == {hops}
+    assert graph_ops.shortest_paths(graph, *ends, max_hops=hops - 1).collect() == []
