@@ -2,7 +2,7 @@
 
 A Structured Streaming file source watches the landing folder; its checkpoint
 records which files were taken, so a restart resumes at the next file. Every
-micro-batch checks the headers of its own files on the executors, rejects a
+micro-batch checks the headers of its own files, rejects a
 mismatching file whole (listed with the reason), sets lines aside that do not fit
 the schema, and writes the others partitioned by day and batch. Replaying a batch
 after a failure rewrites its own partitions, and a second file for a day adds to
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.day_files import CSV_TEXT, DAY_IN_NAME, as_written, file_headers, header_line
+from tessera.sources.day_files import CSV_TEXT, DAY_IN_NAME, as_written, file_headers
 
 
 def ingest_day_files(
@@ -30,7 +30,6 @@ def ingest_day_files(
     files_per_batch: int = 16,
 ) -> None:
     """Take every file now in ``landing`` that earlier runs have not taken, then stop."""
-    expected = header_line(schema)
     stream = (
         spark.readStream.schema(T.StructType([*schema.fields, T.StructField("_bad_line", T.StringType())]))
         .options(**CSV_TEXT)
@@ -42,20 +41,22 @@ def ingest_day_files(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        files = [r["_file"] for r in batch.select("_file").distinct().collect()]
-        if not files:
-            return
-        heads = file_headers(batch.sparkSession, files)
-        bad = heads.where(F.col("header") != F.lit(expected)).select(
-            F.col("file_path").alias("_file"), F.lit("header differs from the schema").alias("reason"), F.lit(None).cast("string").alias("line")
+        # A row per file. Only a batch with something to reject is read a third time.
+        misfits = F.count_if(F.col("_bad_line").isNotNull()).alias("misfits")
+        files = {r["_file"]: r["misfits"] for r in batch.groupBy("_file").agg(misfits).collect()}
+        wrong = [file for file, names in file_headers(spark, list(files)).items() if names != schema.names]
+        accepted = batch.where(~F.col("_file").isin(wrong)).withColumn("batch_id", F.lit(batch_id))
+        if len(wrong) < len(files):
+            lines = accepted.where(F.col("_bad_line").isNull()).withColumn(day_col, F.to_date(F.regexp_extract("_name", DAY_IN_NAME, 1)))
+            _replace(lines.drop("_file", "_name", "_bad_line"), table, day_col, "batch_id")
+        rejected = accepted.where(F.col("_bad_line").isNotNull()).select(
+            "_file", F.lit("line does not fit the schema").alias("reason"), F.col("_bad_line").alias("line"), "batch_id"
         )
-        accepted = batch.join(F.broadcast(bad.select("_file")), "_file", "left_anti").withColumn("batch_id", F.lit(batch_id))
-        misfits = accepted.where(F.col("_bad_line").isNotNull()).select(
-            "_file", F.lit("line does not fit the schema").alias("reason"), F.col("_bad_line").alias("line")
-        )
-        lines = accepted.where(F.col("_bad_line").isNull()).withColumn(day_col, F.to_date(F.regexp_extract("_name", DAY_IN_NAME, 1)))
-        _replace(lines.drop("_file", "_name", "_bad_line"), table, day_col, "batch_id")
-        _replace(bad.unionByName(misfits).withColumn("batch_id", F.lit(batch_id)), rejects, "batch_id")
+        if wrong:
+            rows = [(file, "header differs from the schema", None, batch_id) for file in wrong]
+            rejected = rejected.unionByName(spark.createDataFrame(rows, "_file string, reason string, line string, batch_id int"))
+        if wrong or any(files.values()):
+            _replace(rejected, rejects, "batch_id")
 
     query = (
         stream.writeStream.foreachBatch(write_batch)

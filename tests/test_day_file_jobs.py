@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from tessera.sources.day_files import read_day_files, read_delimited
+from tessera.sources.day_files import HeaderMismatch, check_headers, file_headers, read_day_files, read_delimited
 from tessera.sources.tables import RETAIL_COLUMNS, RETAIL_FILE_SCHEMA
 from tessera.streaming import ingest, upsert
 
@@ -46,6 +46,27 @@ def test_swapped_header_fails_a_count(spark, tmp_path):
         read_day_files(spark, str(tmp_path / "in"), RETAIL_FILE_SCHEMA).count()
 
 
+def test_headers_are_read_from_each_file(spark, tmp_path):
+    put(tmp_path / "in", "2031-01-01.csv", line(1))
+    put(tmp_path / "in", "second 100%.csv", line(2), header='"a,b",c')
+    put(tmp_path / "in", "third.csv", header="a")
+    heads = file_headers(spark, spark.read.text(str(tmp_path / "in")).inputFiles())
+    assert sorted(heads.values()) == [["a"], ["a,b", "c"], HEADER.split(",")]
+    with pytest.raises(HeaderMismatch, match="second.*third"):
+        check_headers(spark, str(tmp_path / "in"), RETAIL_FILE_SCHEMA)
+
+
+def test_ingest_of_wrong_files_alone(spark, tmp_path):
+    """A batch without a line to keep leaves the table as it is."""
+    landing, paths = tmp_path / "in", [str(tmp_path / n) for n in ("table", "rejects", "progress")]
+    put(landing, "2031-01-01.csv", line(1))
+    ingest.ingest_day_files(spark, str(landing), *paths, RETAIL_FILE_SCHEMA)
+    put(landing, "2031-01-02 again.csv", line(2), line(3), header="x,y")
+    ingest.ingest_day_files(spark, str(landing), *paths, RETAIL_FILE_SCHEMA)
+    assert [r.invoice_no for r in ingest.read_ingested(spark, paths[0], RETAIL_COLUMNS).collect()] == ["1"]
+    assert [r.reason for r in ingest.read_rejects(spark, paths[1]).collect()] == ["header differs from the schema"]
+
+
 def test_ingest_keeps_every_line_once(spark, tmp_path):
     landing, paths = tmp_path / "in", [str(tmp_path / n) for n in ("table", "rejects", "progress")]
     run = lambda: ingest.ingest_day_files(spark, str(landing), *paths, RETAIL_FILE_SCHEMA)
