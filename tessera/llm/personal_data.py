@@ -8,9 +8,11 @@ the protected entity, as a share of all the information the entity holds.
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -126,23 +128,42 @@ def _filter_of(keys: DataFrame) -> np.ndarray:
     return bits
 
 
-def _companions(rows: DataFrame, entities: np.ndarray) -> DataFrame:
-    """Every different word of a text with each entity in it that passes the filter.
+def _magnitudes(counts: DataFrame, pick: Callable[[str], Column]) -> np.ndarray:
+    """The bit length of each count (second column) by the remainder of its number (first column); of fixed size.
 
+    ``pick`` chooses among counts with the same remainder, and 0 stands where there is none.
+    """
+    number, count = counts.columns
+    bits = F.length(F.bin(count)).cast("byte")
+    found = counts.groupBy(F.pmod(F.col(number), F.lit(MASK + 1)).cast("int").alias("at")).agg(pick(bits).alias("bits")).toArrow()
+    magnitudes = np.zeros(MASK + 1, np.int8)
+    magnitudes[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return magnitudes
+
+
+def _companions(rows: DataFrame, entities: np.ndarray, terms: np.ndarray, reach: list[float]) -> DataFrame:
+    """The words of every text with each entity in it that they may disclose.
+
+    ``entities`` and ``terms`` tell about how many texts hold them. A word in too many
+    texts for an entity, by ``reach``, never discloses it, so the two are not paired.
     ``context`` is equal for copies of a text, while new mentions of the entity differ.
     """
-    shared, names = rows.sparkSession.sparkContext.broadcast(entities), ["entity", "context", "term"]
+    shared, names = rows.sparkSession.sparkContext.broadcast((entities, terms)), ["entity", "context", "term"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, out = shared.value, ([], [], [])
+        (of_entity, of_term), out = shared.value, ([], [], [])
         for batch in batches:
             for text in (t.as_py() or "" for t in batch["text"]):
                 spans = find_entities(text)
-                keys = [k for k in _entity_keys(text, spans) if bits[k & MASK]]
+                keys = [k for k in _entity_keys(text, spans) if of_entity[k & MASK]]
                 words = [w.lower() for w in WORD.findall(_without(text, spans))] if keys else []
-                context, terms = xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63), set(words)
+                context = xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63)
+                # Rare words first, so that those within reach of an entity are the first ones.
+                found = sorted((int(of_term[xxhash.xxh64_intdigest(w, SEED) & MASK]), w) for w in set(words))
+                found = found[bisect_left(found, (1, "")) :]
                 for key in keys:
-                    for column, values in zip(out, ([key] * len(terms), [context] * len(terms), terms)):
+                    near = [w for _, w in found[: bisect_left(found, (reach[of_entity[key & MASK]] + 1, ""))]]
+                    for column, values in zip(out, ([key] * len(near), [context] * len(near), near)):
                         column.extend(values)
                     if len(out[0]) >= SENT_WORDS:
                         yield pa.record_batch([pa.array(c) for c in out], names)
@@ -213,15 +234,21 @@ def find_personal_data(
     scanned = store(rows.mapInArrow(_scan, f"doc_id {id_type}, spans array<{SPAN}>, entities array<long>"))
     # An entity in fewer texts cannot have enough contexts.
     entities = scanned.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("of_entity"))
-    entities = entities.filter(F.col("of_entity") >= min_contexts)
+    entities = store(entities.filter(F.col("of_entity") >= min_contexts))
+    words = rows.mapInArrow(_count_documents, "term string, n long").groupBy("term").agg(F.sum("n").alias("of_term"))
+    words = store(words.filter(F.col("of_term") >= min_contexts))
+    n_texts = scanned.count()
+    # An entity in e of N texts is disclosed only by words in at most N * (e / N) ** disclosure of them. Here e is
+    # rounded up to a power of two and the word's count down to one.
+    spare = (1 - disclosure) * math.log2(max(n_texts, 1))
+    reach = [math.floor(1 + spare + disclosure * bits + 1e-6) for bits in range(65)]
     pairs = (
-        _companions(rows, _filter_of(entities.select("entity")))
+        _companions(rows, _magnitudes(entities, F.max), _magnitudes(words.select(F.xxhash64("term"), "of_term"), F.min), reach)
         .groupBy("entity", "term")
         .agg(F.count("*").alias("of_both"), F.countDistinct("context").alias("contexts"))
         .filter(F.col("contexts") >= min_contexts)
     )
-    words = rows.mapInArrow(_count_documents, "term string, n long").groupBy("term").agg(F.sum("n").alias("of_term"))
-    total = F.lit(float(scanned.count()))
+    total = F.lit(float(n_texts))
     shared = F.log(F.col("of_both") * total / (F.col("of_entity") * F.col("of_term")))
     telling = store(
         pairs.join(entities, "entity")
