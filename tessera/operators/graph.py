@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.components import smallest_reachable
 from tessera.operators.relational import number_rows
 from tessera.session import checkpoint_root
 
@@ -277,6 +278,32 @@ def most_two_hop(graph: Graph, n: int) -> DataFrame:
     )
 
 
+def _merge_mutual(edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Merge all vertices that are linked by edges both ways, directly or over others of their kind.
+
+    They are in one strong component. Returns the distinct edges between the
+    merged vertices, which go by their smallest id, and ``node, component``
+    for all that were merged; None if there were none.
+    """
+    up = F.col("src") < F.col("dst")
+    pairs = _materialise(
+        edges.where(F.col("src") != F.col("dst"))
+        .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .agg(F.max(up).alias("up"), F.max(~up).alias("down"))
+    )
+    mutual = pairs.where("up AND down").select("a", "b")
+    single = pairs.where("NOT (up AND down)").select(
+        F.when(F.col("up"), F.col("a")).otherwise(F.col("b")).alias("src"), F.when(F.col("up"), F.col("b")).otherwise(F.col("a")).alias("dst")
+    )
+    if mutual.isEmpty():
+        return single, None
+    merged = _materialise(smallest_reachable(mutual))
+    for end in ("src", "dst"):
+        names = merged.withColumnRenamed("node", end)
+        single = single.join(names, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    return single.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), merged
+
+
 def _trim(edges: DataFrame) -> DataFrame:
     """The edges left when vertices without incoming or without outgoing edges are taken away, a few times over.
 
@@ -334,11 +361,12 @@ def _min_labels(edges: DataFrame) -> DataFrame:
                     F.max("shares").alias("shares"),
                     F.min(F.when(ahead, F.col("fwd"))).alias("fwd"),
                     F.min(F.when(back, F.col("bwd"))).alias("bwd"),
-                    F.max(F.when(own, F.col("fwd") + F.col("bwd"))).alias("before"),
+                    F.max(F.when(own, F.col("fwd"))).alias("fwd_before"),
+                    F.max(F.when(own, F.col("bwd"))).alias("bwd_before"),
                 )
             )
         labels = _materialise(labels)
-        falling = not labels.where(F.col("fwd") + F.col("bwd") < F.col("before")).isEmpty()
+        falling = not labels.where("fwd < fwd_before OR bwd < bwd_before").isEmpty()
     links.unpersist()
     return labels.select("id", "fwd", "bwd")
 
@@ -348,7 +376,8 @@ def strong_components(graph: Graph, max_rounds: int | None = None) -> DataFrame:
     by its smallest vertex id, computed to completion unless ``max_rounds`` is given
     (vertices left unsettled then carry ``finished = False`` and the smallest id known to reach them).
 
-    A round first takes away all vertices that no cycle can contain. Then it gives
+    A round first merges vertices with edges both ways, which leaves little of a
+    graph whose relations are often mutual, and takes away vertices that no cycle can contain. Then it gives
     every other vertex the smallest id that reaches it (``fwd``) and
     the smallest id it reaches (``bwd``). Where they agree, that id reaches the
     vertex and is reached by it, so it is in the vertex's component, and it is
@@ -357,15 +386,16 @@ def strong_components(graph: Graph, max_rounds: int | None = None) -> DataFrame:
     class; the graph falls apart into independent pieces, and each piece
     settles at least the component of its smallest id per round.
     """
-    edges = _trim(counted_edges(graph).select("src", "dst"))
+    edges, merged = _merge_mutual(graph.edges)
+    edges, merges = _trim(edges), [merged]
     found: list[DataFrame] = []
     open_ends = None
     rounds = 0
     while not edges.isEmpty():
         if rounds == max_rounds:
             ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
-            known = ends.withColumn("fwd", F.col("id")) if open_ends is None else open_ends.join(ends, "id", "left_semi")
-            found.append(known.select("id", F.col("fwd").alias("component"), F.lit(False).alias("finished")))
+            known = ends.withColumn("fwd", F.col("id")) if open_ends is None else ends.join(open_ends, "id", "left")
+            found.append(known.select("id", F.coalesce("fwd", "id").alias("component"), F.lit(False).alias("finished")))
             break
         rounds += 1
         labels = _min_labels(edges)
@@ -373,12 +403,25 @@ def strong_components(graph: Graph, max_rounds: int | None = None) -> DataFrame:
         open_ends = labels.where("fwd <> bwd")
         src = open_ends.select(F.col("id").alias("src"), F.col("fwd").alias("f"), F.col("bwd").alias("b"))
         dst = open_ends.select(F.col("id").alias("dst"), F.col("fwd").alias("f"), F.col("bwd").alias("b"))
-        edges = _trim(edges.join(src, "src").join(dst, ["dst", "f", "b"]).select("src", "dst"))
+        edges, merged = _merge_mutual(edges.join(src, "src").join(dst, ["dst", "f", "b"]).select("src", "dst"))
+        edges = _trim(edges)
+        merges.append(merged)
+    settled = reduce(DataFrame.unionAll, found) if found else None
+    # Merged vertices share the component of the one they go by, those merged last first.
+    for merged in reversed([m for m in merges if m is not None]):
+        members = merged.select(F.col("node").alias("id"), F.col("component").alias("root"))
+        if settled is None:
+            settled = members.select("id", F.col("root").alias("component"), F.lit(True).alias("finished"))
+            continue
+        roots = settled.withColumnRenamed("id", "root")
+        shared = members.join(roots, "root", "left").select(
+            "id", F.coalesce("component", "root").alias("component"), F.coalesce("finished", F.lit(True)).alias("finished")
+        )
+        settled = settled.join(members, "id", "left_anti").unionAll(shared)
     # All others are components of their own.
     alone = graph.vertices.select("id")
-    if not found:
+    if settled is None:
         return alone.select("id", F.col("id").alias("component"), F.lit(True).alias("finished"))
-    settled = reduce(DataFrame.unionAll, found)
     return _materialise(
         alone.join(settled, "id", "left").select(
             "id", F.coalesce("component", "id").alias("component"), F.coalesce("finished", F.lit(True)).alias("finished")

@@ -200,6 +200,25 @@ def test_hub_edges_under_several_keys_give_the_same_components(spark, monkeypatc
     assert len(capped) == len(vertices) and not all(r["finished"] for r in capped)
 
 
+def test_mutual_relations_are_merged_without_a_search(spark, monkeypatch):
+    """A long chain of friendships is one component; a one-way relation at its end adds none."""
+    monkeypatch.delattr(graph_ops, "_min_labels")
+    edges = [e for i in range(60) for e in ((i, i + 1), (i + 1, i))] + [(60, 70), (70, 70)]
+    graph = graph_ops.Graph(spark.range(71), spark.createDataFrame(edges, "src long, dst long"))
+    found = {r["id"]: r["component"] for r in graph_ops.strong_components(graph).collect()}
+    assert found == {i: 0 if i <= 60 else i for i in range(71)}
+
+
+def test_components_of_partly_mutual_relations_match_tarjan(spark):
+    """Merged vertices lie on further cycles, some of them mutual only after a merge."""
+    rng = random.Random(3)
+    edges = [(rng.randrange(150), rng.randrange(150)) for _ in range(190)]
+    edges += [(d, s) for s, d in rng.sample(edges, 40)]
+    graph = graph_ops.Graph(spark.range(150), spark.createDataFrame(edges, "src long, dst long"))
+    found = {r["id"]: r["component"] for r in graph_ops.strong_components(graph).collect()}
+    assert found == _tarjan(range(150), edges)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_paths_over_several_edges_match_brute_force(spark, seed):
     """Sparse random graphs with loops and repeated edges, where both ends of the search have to move."""
