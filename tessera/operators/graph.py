@@ -25,6 +25,8 @@ HOPS = 3
 TRIMS = 2
 # A vertex with more edges than this is a hub, and its edges are dealt over several join keys.
 HUB_EDGES = 100_000
+# At most about this many two-edge walks over one vertex are put together under one join key.
+HUB_WALKS = 5_000_000
 
 
 @dataclass
@@ -219,8 +221,12 @@ def two_hop_walks(graph: Graph) -> DataFrame:
     Edges are first collapsed to ``(src, relationship, dst, m)``, so repeated
     edges multiply counts instead of rows; the result is a join on the middle
     vertex with ``n_walks = m_ab * m_bc``. NULL relationship is a value.
+    The collapsed edges are stored, and steps with much data in memory get a fixed number of partitions.
     """
-    e = graph.edges.groupBy("src", "relationship", "dst").agg(F.count(F.lit(1)).alias("m"))
+    parts = int(graph.edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    e = _materialise(
+        graph.edges.repartition(parts, "src", "dst").groupBy("src", "relationship", "dst").agg(F.count(F.lit(1)).alias("m"))
+    )
     first = e.select(
         F.col("src").alias("a_id"), F.col("relationship").alias("rel_ab"), F.col("dst").alias("b_id"), F.col("m").alias("m1")
     )
@@ -228,15 +234,25 @@ def two_hop_walks(graph: Graph) -> DataFrame:
         F.col("src").alias("b_id"), F.col("relationship").alias("rel_bc"), F.col("dst").alias("c_id"), F.col("m").alias("m2")
     )
     # A hub in the middle gets several keys: its incoming edges are dealt over them, its outgoing ones go to each.
-    hubs = hub_shares(e, "dst").withColumnRenamed("id", "b_id")
+    hubs = walk_shares(e).withColumnRenamed("id", "b_id")
     shares = F.coalesce("shares", F.lit(1))
     first = first.join(hubs, "b_id", "left").withColumn("share", F.pmod(F.hash("a_id"), shares)).drop("shares")
     second = second.join(hubs, "b_id", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
+    first, second = (side.repartition(parts, "b_id", "share") for side in (first, second))
     return first.join(second, ["b_id", "share"]).select(
         "a_id", "rel_ab", "b_id", "rel_bc", "c_id", (F.col("m1") * F.col("m2")).cast("bigint").alias("n_walks")
     )
 
 
+def walk_shares(edges: DataFrame) -> DataFrame:
+    """``id, shares`` of vertices in the middle of more than ``HUB_WALKS`` walks: over how many join keys to deal their incoming edges."""
+    into = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n_in"))
+    out = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n_out"))
+    walks = F.col("n_in") * F.col("n_out")
+    shares = F.least(F.col("n_in"), F.ceil(walks / HUB_WALKS)).cast("int")
+    return into.join(out, "id").where(walks > HUB_WALKS).select("id", shares.alias("shares"))
+
+
 def two_hop_reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``id, n_two_hop`` for every vertex of ``starts``: distinct other vertices that a two-edge walk reaches.
 

@@ -200,6 +200,15 @@ def test_hub_edges_under_several_keys_give_the_same_components(spark, monkeypatc
     assert len(capped) == len(vertices) and not all(r["finished"] for r in capped)
 
 
+def test_walks_over_a_hub_are_dealt_over_several_keys(spark, monkeypatch):
+    monkeypatch.setattr(graph_ops, "HUB_WALKS", 50)
+    edges = [(i, 0, "knows") for i in range(1, 21)] + [(0, i, None) for i in range(21, 41)] + [(1, 0, "knows"), (40, 41, "knows")]
+    graph = graph_ops.Graph(spark.range(42), spark.createDataFrame(edges, "src long, dst long, relationship string"))
+    assert [tuple(r) for r in graph_ops.walk_shares(graph.edges.distinct()).collect()] == [(0, 8)]
+    got = sorted((r["a_id"], r["b_id"], r["c_id"], r["n_walks"]) for r in graph_ops.two_hop_walks(graph).collect())
+    assert got == sorted([(a, 0, c, 1 + (a == 1)) for a in range(1, 21) for c in range(21, 41)] + [(0, 40, 41, 1)])
+
+
 def test_mutual_relations_are_merged_without_a_search(spark, monkeypatch):
     """A long chain of friendships is one component; a one-way relation at its end adds none."""
     monkeypatch.delattr(graph_ops, "_min_labels")
