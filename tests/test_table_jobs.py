@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tessera.plans import people, retail, wine, wine_profile
 from tests.oracle import assert_same
@@ -55,3 +56,14 @@ def base_dir(request, data_root):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, base_dir, job, sql):
     assert_same(job(spark, base_dir), base_dir, sql)
+
+
+def test_validated_lines_are_split_without_sorting_them(spark, tmp_path, monkeypatch):
+    key, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    before = spark.conf.get(key, None)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: seen.append(spark.conf.get(key)) or write(*args))
+    tagged = spark.createDataFrame([(i, "price_missing" if i % 3 else None) for i in range(9)], "n int, reason string")
+    retail.write_validated(tagged, f"{tmp_path}/lines")
+    clean, quarantine = retail.read_validated(tagged, f"{tmp_path}/lines")
+    assert sorted(r["n"] for r in clean.collect()) == [0, 3, 6] and quarantine.count() == 6
+    assert seen == ["2"] and spark.conf.get(key, None) == before
