@@ -97,6 +97,17 @@ def test_top_rows_ties_and_empty(spark):
     assert relational.top_rows(df.limit(0), [F.col("v").desc()], 10).count() == 0
 
 
+def test_repeats_are_dealt_once_and_counted_by_value(spark, capsys):
+    rows = [("a", 0.0), ("a", -0.0), (None, math.nan), (None, math.nan), ("a", None), ("b", 1.5)]
+    counted = relational.collapse_repeats(spark.createDataFrame(rows, "s string, x double"))
+    assert sorted((r["s"] or "", str(r["x"]).lstrip("-"), r["copies"]) for r in counted.collect()) == [
+        ("", "nan", 2), ("a", "0.0", 2), ("a", "None", 1), ("b", "1.5", 1),
+    ]
+    counted.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
+
+
 def test_compound_predicate_null_and_nan(spark):
     df = spark.createDataFrame(
         [("22711", None, 9.0), ("22711", None, None), ("22711", "ALARM CLOCK RED", None),
