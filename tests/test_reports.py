@@ -54,3 +54,11 @@ def test_column_types(spark, tmp_path):
     (tmp_path / "2031-01-02.csv").write_text("a,c,b,d,e,f,g\n1,2,3,,,,")
     with pytest.raises(Exception, match="(?i)header"):
         column_types(read_untyped(spark, str(tmp_path))).collect()
+
+
+def test_correlations_do_not_copy_rows_for_every_pair(spark):
+    df = spark.range(1000).selectExpr("cast(id AS double) AS a", "cast(id * id AS double) AS b", "cast(id % 7 AS double) AS c")
+    found = pair_correlations(df.repartition(5), df.columns)
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    for r in found.collect():
+        assert r.n == 1000 and r.correlation == pytest.approx(df.stat.corr(r.column_a, r.column_b))
