@@ -27,17 +27,22 @@ def catalog(lines: DataFrame) -> DataFrame:
 
     Descriptions differ in case and spaces only by accident, so they are compared
     in upper case with single spaces. They are counted per product and text
-    first, which spreads a product with very many lines over all tasks.
+    first, which spreads a product with very many lines over all tasks. Lines are
+    also summed up per product and price before the latest price is sought: that
+    needs no sorting of lines, as a product has few prices.
     """
     text = F.upper(F.trim(F.regexp_replace("description", " +", " ")))
     texts = lines.select("stock_code", text.alias("text")).where("text <> ''").groupBy("stock_code", "text").count()
     usual = texts.groupBy("stock_code").agg(F.min(F.struct(-F.col("count"), "text"))["text"].alias("description"))
     priced = (F.col("unit_price") > 0) & ~F.isnan("unit_price")
     day = F.to_date("invoice_ts")
-    facts = lines.groupBy("stock_code").agg(
+    prices = lines.groupBy("stock_code", "unit_price").agg(
+        F.max("invoice_ts").alias("invoice_ts"), F.min(day).alias("first_day"), F.max(day).alias("last_day")
+    )
+    facts = prices.groupBy("stock_code").agg(
         F.max(F.when(priced, F.struct("invoice_ts", "unit_price")))["unit_price"].alias("price"),
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
     )
     return facts.join(usual, "stock_code", "left").select("stock_code", "description", "price", "first_day", "last_day")
 

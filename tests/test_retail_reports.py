@@ -53,3 +53,19 @@ def test_validation_of_an_empty_table(spark, sf_small, tmp_path):
     nothing = retail.tag_line_validation(retail.retail_lines(spark, sf_small).limit(0))
     retail.write_validated(nothing, str(tmp_path / "lines"))
     assert [part.count() for part in retail.read_validated(nothing, str(tmp_path / "lines"))] == [0, 0]
+
+
+def test_catalog_does_not_sort_lines(spark, tmp_path):
+    day = "timestamp_ntz'2031-01-01 08:00:00'"
+    rows = [("A", 1.0, 1), ("A", 2.0, 3), ("A", 5.0, 3), ("A", None, 4), ("A", float("nan"), 5), ("A", -1.0, 6), ("B", 0.0, 2)]
+    spark.createDataFrame(rows, "stock_code string, unit_price double, d int").selectExpr(
+        "stock_code", "' cup ' AS description", "unit_price", f"{day} + make_dt_interval(d) AS invoice_ts"
+    ).write.parquet(f"{tmp_path}/lines")
+    found = retail_reports.catalog(spark.read.parquet(f"{tmp_path}/lines"))
+    got = {r["stock_code"]: (r["description"], r["price"], r["first_day"].day, r["last_day"].day) for r in found.collect()}
+    assert got == {"A": ("CUP", 5.0, 2, 7), "B": ("CUP", None, 3, 3)}
+    plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    reads = [i for i, step in enumerate(plan) if "FileScan" in step]
+    # The first aggregate over each scan works by hashing.
+    first = [next(step for step in reversed(plan[:i]) if "Aggregate" in step) for i in reads]
+    assert len(first) == 2 and all("HashAggregate" in step for step in first)
