@@ -198,7 +198,7 @@ def profile_clustering_report(df: DataFrame, ks=CLUSTER_COUNTS) -> ProfileCluste
     clustering measure.
     """
     spark = df.sparkSession
-    kept = clusterable(df).persist()
+    kept = clusterable(df).select("features", "quality").persist()
     cluster_rows = []
     spreads = []
     try:

@@ -8,6 +8,7 @@ import pytest
 from tessera.operators.profiling import pair_correlations
 from tessera.plans import retail, svm, wine, wine_profile
 from tessera.sources.day_files import column_types, read_untyped, with_types
+from tessera.sources.tables import WINE_MEASURES, WINE_SCHEMA
 from tests.oracle import assert_same, sql_rows
 
 nan = float("nan")
@@ -62,3 +63,13 @@ def test_correlations_do_not_copy_rows_for_every_pair(spark):
     assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
     for r in found.collect():
         assert r.n == 1000 and r.correlation == pytest.approx(df.stat.corr(r.column_a, r.column_b))
+
+
+def test_clustering_keeps_only_what_it_needs_in_memory(spark, monkeypatch):
+    row = {c: float(i) for i, c in enumerate(WINE_MEASURES)}
+    samples = spark.createDataFrame([(*(v + n for v in row.values()), n % 3) for n in range(12)], WINE_SCHEMA)
+    kept, fit = [], wine.clustering.fit_kmeans
+    monkeypatch.setattr(wine.clustering, "fit_kmeans", lambda df, *args: kept.append((df.columns, df.is_cached)) or fit(df, *args))
+    report = wine.profile_clustering_report(samples, ks=(2,))
+    assert kept == [(["features", "quality"], True)]
+    assert sum(r["n"] for r in report.spread.collect()) == 12
