@@ -73,7 +73,7 @@ def _with_home(parts: DataFrame, path: str) -> DataFrame:
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
     homes = spark.read.schema(schema).parquet(path).withColumnRenamed("invoice_no", "known")
     same = F.col("invoice_no").eqNullSafe(F.col("known"))
-    seen.join(homes, same, "left_anti").coalesce(1).write.mode("append").parquet(path)
+    seen.join(homes, same, "left_anti").write.mode("append").parquet(path)
     homes = spark.read.schema(schema).parquet(path).withColumnRenamed("invoice_no", "known")
     return parts.join(homes, same).drop("known")
 

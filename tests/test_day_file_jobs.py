@@ -114,3 +114,19 @@ def test_invoice_with_several_dates_is_one_row(spark, tmp_path):
     upsert.merge_day_files(spark, table, files, lambda s, paths: read_day_files(s, paths, RETAIL_FILE_SCHEMA))
     rows = {r.invoice_no: (r.n_lines, str(r.first_ts)[:10], r.first_file_day, r.last_file_day) for r in upsert.read_summary(spark, table).collect()}
     assert rows == {"1": (5, "2030-12-29", days[0], days[2]), **{str(d.day + 10): (1, str(d), d, d) for d in days}}
+
+
+def test_new_invoices_are_placed_by_several_tasks(spark, tmp_path):
+    """Small results of a shuffle are otherwise put together into one task."""
+    table, day = str(tmp_path / "invoices"), datetime.date(2031, 1, 1)
+    files = {day: put(tmp_path / "in", f"{day}.csv", *(line(n, 1) for n in range(200)))}
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        upsert.merge_day_files(spark, table, files, lambda s, paths: read_day_files(s, paths, RETAIL_FILE_SCHEMA))
+    finally:
+        spark.conf.set(key, before)
+    homes = spark.read.parquet(f"{table}/homes")
+    assert homes.count() == 200
+    assert homes.select("_metadata.file_name").distinct().count() > 1
