@@ -2,7 +2,7 @@
 ``(src, dst, relationship)``.
 
 Traversals are iterated joins. Each round works on distinct vertex sets, never
-on paths, and its result is checkpointed to the session's shared checkpoint
+on paths, and its result is stored in the session's shared checkpoint
 folder, so plans stay short and a lost executor only costs the current round.
 Hub vertices are handled by aggregating edges before joining (counts instead
 of repeated rows) and by adaptive skew-join splitting.
@@ -16,9 +16,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.components import smallest_reachable
+from tessera.llm.components import smallest_connected
 from tessera.operators.relational import number_rows
-from tessera.session import checkpoint_root
+from tessera.session import stored_table
 
 # Steps of the component search that run in one job.
 HOPS = 3
@@ -38,9 +38,8 @@ class Graph:
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage with a table in the shared checkpoint folder."""
+    return stored_table(df)
 
 
 def build_graph(vertices: DataFrame, edges: DataFrame, id_col: str = "id") -> tuple[Graph, DataFrame]:
@@ -55,7 +54,8 @@ def build_graph(vertices: DataFrame, edges: DataFrame, id_col: str = "id") -> tu
     ids = verts.select("id")
     known_src = ids.select(F.col("id").alias("src"), F.lit(True).alias("_src_ok"))
     known_dst = ids.select(F.col("id").alias("dst"), F.lit(True).alias("_dst_ok"))
-    checked = edges.join(known_src, "src", "left").join(known_dst, "dst", "left")
+    # A partition's share of the ids is small beside that of the edges, which then need no sorting.
+    checked = edges.join(known_src.hint("shuffle_hash"), "src", "left").join(known_dst.hint("shuffle_hash"), "dst", "left")
     src_ok = F.coalesce(F.col("_src_ok"), F.lit(False))
     dst_ok = F.coalesce(F.col("_dst_ok"), F.lit(False))
     cols = edges.columns
@@ -313,10 +313,10 @@ def _merge_mutual(edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     )
     if mutual.isEmpty():
         return single, None
-    merged = _materialise(smallest_reachable(mutual))
+    merged = _materialise(smallest_connected(mutual))
     for end in ("src", "dst"):
         names = merged.withColumnRenamed("node", end)
-        single = single.join(names, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+        single = single.join(names.hint("shuffle_hash"), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
     return single.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), merged
 
 
@@ -327,8 +327,8 @@ def _trim(edges: DataFrame) -> DataFrame:
     """
     for _ in range(TRIMS):
         inner = edges.select(F.col("src").alias("id")).intersect(edges.select("dst"))
-        edges = edges.join(inner.withColumnRenamed("id", "src"), "src", "left_semi").join(
-            inner.withColumnRenamed("id", "dst"), "dst", "left_semi"
+        edges = edges.join(inner.withColumnRenamed("id", "src").hint("shuffle_hash"), "src", "left_semi").join(
+            inner.withColumnRenamed("id", "dst").hint("shuffle_hash"), "dst", "left_semi"
         )
         edges = _materialise(edges.select("src", "dst"))
     return edges
@@ -355,7 +355,7 @@ def _min_labels(edges: DataFrame) -> DataFrame:
     # Way 0 leads from a vertex to itself, so that it also hears its own labels.
     pairs = pairs.union(pairs.select("at", F.col("at").alias("to"), F.lit(0)).distinct())
     shares = F.coalesce("shares", F.lit(1))
-    # Cached data keeps its partitions and order, which a checkpoint does not; a lost part is made again from the stored edges.
+    # Cached data keeps its partitions and order, which a stored table does not; a lost part is made again from the stored edges.
     links = (
         pairs.join(hub_shares(pairs, "at").withColumnRenamed("id", "at"), "at", "left")
         .select("at", F.pmod(F.hash("to"), shares).alias("share"), "to", "way", F.when(F.col("way") == 0, shares).alias("shares"))

@@ -144,3 +144,15 @@ def test_smallest_reachable(spark):
     assert components.smallest_reachable(links.limit(0)).count() == 0
 
 
+
+
+def test_smallest_connected_agrees_with_star_contraction(spark):
+    """A path in order, a star, a ring, links in both directions, to itself and repeated."""
+    path = [(i, i + 1) for i in range(40)]
+    star = [(105, 100 + i) for i in range(30)]
+    ring = [(200 + i, 200 + (i + 1) % 7) for i in range(7)]
+    links = spark.createDataFrame([*path, *star, *ring, (301, 300), (300, 301), (300, 301), (400, 400)], "a bigint, b bigint")
+    found = {r.node: r.component for r in components.smallest_connected(links).collect()}
+    expected = {r.node: r.component for r in components.smallest_reachable(links).collect() if r.node != 400}
+    assert found == expected
+    assert components.smallest_connected(links.limit(0)).count() == 0

@@ -242,3 +242,13 @@ def test_paths_over_several_edges_match_brute_force(spark, seed):
     got = graph_ops.shortest_paths(graph, *ends, max_hops=hops).collect()
     assert {tuple(r["vertices"]): r["edge_paths"] for r in got} == want and {r["hops"] for r in got} == {hops}
     assert graph_ops.shortest_paths(graph, *ends, max_hops=hops - 1).collect() == []
+
+
+def test_size_estimates_stay_real_over_rounds(spark, capsys):
+    """Estimates that are multiplied at every join would make each round slower to plan than the one before."""
+    table = spark.range(10)
+    for _ in range(4):
+        table = graph_ops._materialise(table.join(table.withColumnRenamed("id", "other"), F.col("id") == F.col("other")).select("id"))
+    table.explain("cost")
+    plan = capsys.readouterr().out
+    assert "sizeInBytes=" in plan and "EiB" not in plan and "E+" not in plan
