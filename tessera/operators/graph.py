@@ -530,19 +530,17 @@ def influence(graph: Graph, damping: float = 0.85, tolerance: float = 1e-4) -> D
     end makes up for. Rounds go on until no score moves by more than
     ``tolerance`` of itself.
     """
-    links = graph.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
-    out = graph.edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    shares = _materialise(links.join(out, "src").select("src", "dst", (damping * F.col("m") / F.col("out")).alias("share")))
-    scores = _materialise(graph.vertices.select("id", F.lit(1.0).alias("score"), F.lit(1.0).alias("moved")))
+    links = _materialise(graph.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")))
+    out = links.groupBy(F.col("src").alias("id")).agg(F.sum("m").alias("out"))
+    start = graph.vertices.select("id").join(out, "id", "left")
+    scores = _materialise(start.select("id", "out", F.lit(1.0).alias("score"), F.lit(1.0).alias("moved")))
 
     def step(scores: DataFrame) -> DataFrame:
-        given = (
-            shares.join(scores.select(F.col("id").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("given"))
-        )
+        # A vertex divides its score before it meets its edges, so these carry whole numbers only, which take little room.
+        each = scores.where("out > 0").select(F.col("id").alias("src"), (damping * F.col("score") / F.col("out")).alias("each"))
+        given = links.join(each, "src").groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("m") * F.col("each")).alias("given"))
         new = F.lit(1 - damping) + F.coalesce("given", F.lit(0.0))
-        return scores.join(given, "id", "left").select("id", new.alias("score"), (F.abs(new - F.col("score")) / new).alias("moved"))
+        return scores.join(given, "id", "left").select("id", "out", new.alias("score"), (F.abs(new - F.col("score")) / new).alias("moved"))
 
     while (scores.agg(F.max("moved")).first()[0] or 0) > tolerance:
         scores = _materialise(step(step(scores)))
