@@ -57,6 +57,15 @@ def test_column_types(spark, tmp_path):
         column_types(read_untyped(spark, str(tmp_path))).collect()
 
 
+def test_column_types_are_found_once(spark, tmp_path):
+    """Repeated lines count each time, a line without values not at all; what was found is read without the files."""
+    (tmp_path / "2031-01-01.csv").write_text('a,b\n1,x\n1,x\n,""\n')
+    (tmp_path / "2031-01-02.csv").write_text("a,b\n")
+    types = column_types(read_untyped(spark, str(tmp_path)))
+    assert not [f for f in types.inputFiles() if f.endswith(".csv")]
+    assert [tuple(r) for r in types.orderBy("position").collect()] == [(1, "a", "int", 2), (2, "b", "string", 2)]
+
+
 def test_correlations_do_not_copy_rows_for_every_pair(spark):
     df = spark.range(1000).selectExpr("cast(id AS double) AS a", "cast(id * id AS double) AS b", "cast(id % 7 AS double) AS c")
     found = pair_correlations(df.repartition(5), df.columns)
