@@ -19,9 +19,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import stored_table
+
 SUMMARY_COLUMNS = [
     "invoice_no",
     "n_lines",
@@ -63,31 +65,38 @@ def _replace(rows: DataFrame, path: str, *keys: str) -> None:
     rows.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
-def _with_home(parts: DataFrame, path: str) -> DataFrame:
-    """``parts`` with the home day of each invoice; invoices without one get theirs first."""
-    spark = parts.sparkSession
+def _known_homes(spark: SparkSession, path: str) -> DataFrame:
     schema = "invoice_no string, home_day date"
-    day = F.coalesce(F.to_date(F.min("first_ts")), F.min("file_day"))
-    seen = parts.groupBy("invoice_no").agg(day.alias("home_day"))
-    # The table may not exist yet.
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    homes = spark.read.schema(schema).parquet(path).withColumnRenamed("invoice_no", "known")
-    same = F.col("invoice_no").eqNullSafe(F.col("known"))
-    seen.join(homes, same, "left_anti").write.mode("append").parquet(path)
-    homes = spark.read.schema(schema).parquet(path).withColumnRenamed("invoice_no", "known")
-    return parts.join(homes, same).drop("known")
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # the first merge
+        return spark.createDataFrame([], schema)
+
+
+def _with_home(parts: DataFrame, homes: DataFrame) -> DataFrame:
+    """``parts`` with the home day of each invoice and whether it is ``new``, so that ``homes`` lacks it."""
+    invoice = Window.partitionBy("invoice_no")
+    first_day = F.coalesce(F.to_date(F.min("first_ts").over(invoice)), F.min("file_day").over(invoice))
+    known = homes.select(F.col("invoice_no").alias("known_no"), F.col("home_day").alias("known_day"), F.lit(True).alias("known"))
+    return (
+        parts.withColumn("first_day", first_day)
+        .join(known, F.col("invoice_no").eqNullSafe(F.col("known_no")), "left")
+        .withColumn("home_day", F.when(F.col("known"), F.col("known_day")).otherwise(F.col("first_day")))
+        .withColumn("new", F.col("known").isNull())
+        .drop("first_day", "known_no", "known_day", "known")
+    )
 
 
 def merge_lines(spark: SparkSession, table: str, lines: DataFrame) -> None:
     """Merge the lines of one or more whole files into the invoice table at ``table``."""
-    sums = invoice_partials(lines).persist()
-    placed = _with_home(sums, f"{table}/homes").persist()
-    _replace(placed, f"{table}/parts", "home_day", "file_day")
+    homes = f"{table}/homes"
+    # Stored, not cached: Spark empties a cache once a table that it was made from, here the homes, is written to.
+    placed = stored_table(_with_home(invoice_partials(lines), _known_homes(spark, homes)))
+    placed.where("new").select("invoice_no", "home_day").distinct().write.mode("append").parquet(homes)
+    _replace(placed.drop("new"), f"{table}/parts", "home_day", "file_day")
     # Calendar days: a few per file, however many lines it has.
     days = [r[0] for r in placed.select("home_day").distinct().collect()]
     _replace(_combine(spark.read.parquet(f"{table}/parts").where(F.col("home_day").isin(days))), f"{table}/summary", "home_day")
-    placed.unpersist()
-    sums.unpersist()
 
 
 def merged_days(spark: SparkSession, table: str) -> set:

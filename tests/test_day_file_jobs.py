@@ -130,3 +130,28 @@ def test_new_invoices_are_placed_by_several_tasks(spark, tmp_path):
     homes = spark.read.parquet(f"{table}/homes")
     assert homes.count() == 200
     assert homes.select("_metadata.file_name").distinct().count() > 1
+
+
+def test_merge_reads_lines_and_homes_once(spark, tmp_path, monkeypatch):
+    """Invoices without a number or a date, repeated lines and a file without lines are merged, too."""
+    table, days = str(tmp_path / "invoices"), [datetime.date(2031, 1, d) for d in (1, 2, 3)]
+    undated = ",22726,CLOCK,1,,2.5,7,France"
+    rows = {days[0]: [line(1), line(1), undated], days[1]: [], days[2]: [undated, line(1, day="2030-12-30"), line(2, day="2031-01-02")]}
+    files = {d: put(tmp_path / "in", f"{d}.csv", *rows[d]) for d in days}
+    parsed, opened = spark.sparkContext.accumulator(0), []
+
+    def count(row):
+        parsed.add(1)
+        return row
+
+    def read(session, paths):
+        lines = read_day_files(session, paths, RETAIL_FILE_SCHEMA)
+        return session.createDataFrame(lines.rdd.map(count), lines.schema)
+
+    reader, parquet = type(spark.read), type(spark.read).parquet
+    monkeypatch.setattr(reader, "parquet", lambda self, *paths: opened.extend(paths) or parquet(self, *paths))
+    upsert.merge_day_files(spark, table, files, read)
+    assert parsed.value == 6 and opened.count(f"{table}/homes") == len(files)
+    got = {r.invoice_no: (r.n_lines, r.first_file_day, r.last_file_day) for r in upsert.read_summary(spark, table).collect()}
+    assert got == {"1": (3, days[0], days[2]), None: (2, days[0], days[2]), "2": (1, days[2], days[2])}
+    assert sorted(str(r.home_day) for r in spark.read.parquet(f"{table}/homes").collect()) == ["2031-01-01", "2031-01-01", "2031-01-02"]
