@@ -93,10 +93,15 @@ def merge_lines(spark: SparkSession, table: str, lines: DataFrame) -> None:
     # Stored, not cached: Spark empties a cache once a table that it was made from, here the homes, is written to.
     placed = stored_table(_with_home(invoice_partials(lines), _known_homes(spark, homes)))
     placed.where("new").select("invoice_no", "home_day").distinct().write.mode("append").parquet(homes)
-    _replace(placed.drop("new"), f"{table}/parts", "home_day", "file_day")
+    sums, path = placed.drop("new"), f"{table}/parts"
+    _replace(sums, path, "home_day", "file_day")
     # Calendar days: a few per file, however many lines it has.
-    days = [r[0] for r in placed.select("home_day").distinct().collect()]
-    _replace(_combine(spark.read.parquet(f"{table}/parts").where(F.col("home_day").isin(days))), f"{table}/summary", "home_day")
+    days = [r[0] for r in sums.where("home_day IS NOT NULL").select("home_day").distinct().collect()]
+    if days:
+        # Only the folders of these days are listed and read, however many others the table has.
+        folders = [f"{path}/home_day={day}" for day in days]
+        parts = spark.read.schema(sums.schema).option("basePath", path).parquet(*folders)
+        _replace(_combine(parts), f"{table}/summary", "home_day")
 
 
 def merged_days(spark: SparkSession, table: str) -> set:

@@ -155,3 +155,17 @@ def test_merge_reads_lines_and_homes_once(spark, tmp_path, monkeypatch):
     got = {r.invoice_no: (r.n_lines, r.first_file_day, r.last_file_day) for r in upsert.read_summary(spark, table).collect()}
     assert got == {"1": (3, days[0], days[2]), None: (2, days[0], days[2]), "2": (1, days[2], days[2])}
     assert sorted(str(r.home_day) for r in spark.read.parquet(f"{table}/homes").collect()) == ["2031-01-01", "2031-01-01", "2031-01-02"]
+
+
+def test_merge_opens_only_the_home_days_it_touches(spark, tmp_path, monkeypatch):
+    """The third file has a new invoice and a late line of the first one; the second has no lines."""
+    table, days = str(tmp_path / "invoices"), [datetime.date(2031, 1, d) for d in (1, 2, 3, 4)]
+    rows = {days[0]: [line(1)], days[1]: [], days[2]: [line(1, day="2031-01-03"), line(3, day="2031-01-03")], days[3]: [line(4, day="2031-01-04")]}
+    files = {d: put(tmp_path / "in", f"{d}.csv", *rows[d]) for d in days}
+    opened, reader, parquet = [], type(spark.read), type(spark.read).parquet
+    monkeypatch.setattr(reader, "parquet", lambda self, *paths: opened.append({p for p in paths if "/parts" in p}) or parquet(self, *paths))
+    upsert.merge_day_files(spark, table, files, lambda s, paths: read_day_files(s, paths, RETAIL_FILE_SCHEMA))
+    one, three, four = (f"{table}/parts/home_day={days[i]}" for i in (0, 2, 3))
+    assert [paths for paths in opened if paths] == [{one}, {one, three}, {four}]
+    got = {r.invoice_no: (r.n_lines, r.first_file_day, r.last_file_day) for r in upsert.read_summary(spark, table).collect()}
+    assert got == {"1": (2, days[0], days[2]), "3": (1, days[2], days[2]), "4": (1, days[3], days[3])}
